@@ -65,26 +65,29 @@ def song_artists(interactions: DataFrame) -> DataFrame:
     return interactions.select("song", "artist").distinct()
 
 
-def _label_dictionary(interactions: DataFrame, column: str, kind: str) -> DataFrame:
-    counts = (
-        interactions.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("label"))
-        .agg(F.count(F.lit(1)).alias("_rows"))
-    )
-    numbered = number_rows(counts.orderBy(F.desc("_rows"), F.asc("label")), "_idx")
-    return numbered.select(F.lit(kind).alias("kind"), "label", F.col("_idx").cast("int").alias("idx"))
-
-
 def index_labels(interactions: DataFrame) -> DataFrame:
     """Dense 0-based ids for listeners (kind ``user``) and titles (kind ``song``).
 
     Within a kind, labels are numbered by how many interaction rows hold them,
     most first, ties by label in code-point order; NULL labels are skipped.
-    Ids must fit in 32 bits, as the model requires; a larger id fails the cast.
+    Both kinds are numbered in one distributed sort, and each kind's first
+    position (a two-row table) is subtracted.  Ids must fit in 32 bits, as the
+    model requires; a larger id fails the cast.
     """
-    users = _label_dictionary(interactions, "user_id", "user")
-    songs = _label_dictionary(interactions, "song", "song")
-    return users.unionByName(songs)
+    def counted(column: str, kind: str) -> DataFrame:
+        return (
+            interactions.where(F.col(column).isNotNull())
+            .groupBy(F.lit(kind).alias("kind"), F.col(column).alias("label"))
+            .agg(F.count(F.lit(1)).alias("_rows"))
+        )
+
+    counts = counted("user_id", "user").unionByName(counted("song", "song"))
+    numbered = number_rows(counts.orderBy("kind", F.desc("_rows"), F.asc("label")), "_pos")
+    starts = numbered.groupBy("kind").agg(F.min("_pos").alias("_start"))
+    # One row per kind: bounded by construction.
+    return numbered.join(F.broadcast(starts), "kind").select(
+        "kind", "label", (F.col("_pos") - F.col("_start")).cast("int").alias("idx")
+    )
 
 
 def _dictionary(labels: DataFrame, kind: str, label_name: str, idx_name: str) -> DataFrame:
@@ -104,6 +107,14 @@ def encode_interactions(interactions: DataFrame, labels: DataFrame) -> DataFrame
     )
 
 
+def blocks_for(rows: int, parallelism: int, rows_per_block: int = 100_000) -> int:
+    """ALS blocks for a training set: one per ``rows_per_block`` rows, at least 2, at most ``parallelism``.
+
+    Small inputs train fastest in few blocks; large ones spread over every core.
+    """
+    return max(2, min(parallelism, -(-rows // rows_per_block)))
+
+
 def train_als(encoded: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, reg: float = REG_PARAM,
               alpha: float = ALPHA, seed: int = SEED, num_blocks: int | None = None) -> ALSModel:
     """Fit implicit-feedback ALS on ``user_idx, song_idx, rating``.
@@ -113,14 +124,16 @@ def train_als(encoded: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, re
     """
     spark = encoded.sparkSession
     checkpoint_root(spark)
-    if encoded.isEmpty():
-        raise ValueError("no training rows: no listener has enough plays to train the recommender")
-    blocks = num_blocks or max(10, spark.sparkContext.defaultParallelism)
+    if num_blocks is None:
+        rows = encoded.count()
+        if rows == 0:
+            raise ValueError("no training rows: no listener has enough plays to train the recommender")
+        num_blocks = blocks_for(rows, spark.sparkContext.defaultParallelism)
     als = ALS(
         userCol="user_idx", itemCol="song_idx", ratingCol="rating",
         implicitPrefs=True, coldStartStrategy="drop",
         rank=rank, maxIter=max_iter, regParam=reg, alpha=alpha, seed=seed,
-        numUserBlocks=blocks, numItemBlocks=blocks,
+        numUserBlocks=num_blocks, numItemBlocks=num_blocks,
     )
     return als.fit(encoded)
 
@@ -185,6 +198,7 @@ def recommend(counts: DataFrame, k: int = TOP_K, min_plays: int = MIN_PLAYS, ran
     if rows < min_training_rows:
         log.warning("only %d training rows (fewer than %d); training anyway", rows, min_training_rows)
     labels = index_labels(interactions)
-    model = train_als(encode_interactions(interactions, labels), rank, max_iter, reg, alpha, seed)
+    blocks = blocks_for(rows, counts.sparkSession.sparkContext.defaultParallelism)
+    model = train_als(encode_interactions(interactions, labels), rank, max_iter, reg, alpha, seed, blocks)
     picks = decode_labels(flatten_recommendations(top_items(model, k)), labels)
     return rank_recommendations(attach_artists(picks, song_artists(interactions)))

@@ -52,16 +52,19 @@ def adhoc_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The object listing of the lake bucket."""
+    use_utc(spark)
     return spark.read.parquet(table_path(data_dir, LISTING)).select("path", "length", "modificationTime")
 
 
 def topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived topic records, as a batch."""
+    use_utc(spark)
     return read_topic_table(spark, table_path(data_dir, TOPIC))
 
 
 def recommendations_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published recommendations with their declared five columns."""
+    use_utc(spark)
     return read_recommendations(spark, table_path(data_dir, RECOMMENDATIONS))
 
 
