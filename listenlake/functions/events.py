@@ -29,6 +29,7 @@ _ISO_DATETIME = (
     r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
 )
 _ZONE_SUFFIX = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+_MINUTES_ONLY = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})(Z|[+-])"
 
 
 def _col(c: Column | str) -> Column:
@@ -84,14 +85,16 @@ def parse_time(text: Column | str) -> Column:
     empty string and any other text give NULL.
     """
     c = _col(text)
-    iso = F.when(c.rlike(_ZONE_SUFFIX), c).otherwise(F.concat(c, F.lit("Z")))
+    zoned = F.when(c.rlike(_ZONE_SUFFIX), c).otherwise(F.concat(c, F.lit("Z")))
+    # Spark's cast needs seconds, and a dot before the fraction.
+    iso = F.regexp_replace(F.regexp_replace(zoned, _MINUTES_ONLY, "$1:00$2"), ",", ".")
     parsed = (
         F.when(c.rlike(_MILLIS), _epoch_millis_to_seconds(c.try_cast("bigint")))
         .when(c.rlike(_SECONDS), F.timestamp_seconds(c.try_cast("bigint")))
         .when(c.rlike(_COMPACT_DATETIME), F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit("yyyyMMddHHmmssX")))
         .when(c.rlike(_COMPACT_DATE), F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit("yyyyMMddX")))
         .when(c.rlike(_ISO_DATE), F.concat(c, F.lit("T00:00:00Z")).try_cast("timestamp"))
-        .when(c.rlike(_ISO_DATETIME), F.regexp_replace(iso, ",", ".").try_cast("timestamp"))
+        .when(c.rlike(_ISO_DATETIME), iso.try_cast("timestamp"))
     )
     return F.date_trunc("second", parsed)
 
