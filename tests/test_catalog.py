@@ -62,3 +62,24 @@ def test_daily_batch_stops_at_a_stale_lake(spark, data_root, scratch):
     import os
 
     assert os.listdir(scratch) == []
+
+
+def test_batch_over_a_streamed_lake_folder(spark, data_root, scratch):
+    from listenlake.plans.batch import BatchConfig, run_batch
+    from listenlake.sources.topic import read_topic_archive
+    from listenlake.streaming.ingest import run_until_caught_up
+
+    data_dir = f"{data_root}/sf0.001"
+    spark.read.parquet(f"{data_dir}/topic_messages.parquet").write.parquet(f"{scratch}/topic")
+    root = f"{scratch}/bucket"
+    run_until_caught_up(read_topic_archive(spark, f"{scratch}/topic"), f"{root}/data", f"{root}/checkpoint")
+    import os
+    import shutil
+
+    part = next(n for n in os.listdir(f"{root}/data") if n.endswith(".parquet"))
+    shutil.copy(f"{root}/data/{part}", f"{root}/data/manual_copy.parquet")  # not committed by the sink
+    config = BatchConfig(lake=f"{root}/data", output=f"{scratch}/out", root=root,
+                         now=dt.datetime.now(dt.timezone.utc))
+    rows = {r.check: r for r in run_batch(spark, config).collect()}
+    assert rows["freshness"].passed and rows["recommendations_output"].passed
+    assert rows["events_direct_rows"].observed > rows["events_rows"].observed > 0
