@@ -128,5 +128,6 @@ def user_recommendations(recs: DataFrame, user_id: str | None = None) -> DataFra
         F.col("rec_rank").alias("Rank"),
         F.col("song").alias("Song"),
         F.col("artist").alias("Artist"),
-        round2("score").cast("float").alias("Score"),
+        # Round the float's exact value: through double, not through its shortest decimal text.
+        round2(F.col("score").cast("double")).cast("float").alias("Score"),
     ).orderBy("Rank")

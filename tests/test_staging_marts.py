@@ -121,3 +121,19 @@ def test_filter_is_pushed_into_the_scan(spark, data_root):
     plan = jobs.mart_top_artists(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(page), EqualTo(page,NextSong)]" in plan
     assert "ReadSchema: struct<userId:string,page:string,artist:string,length:float>" in plan
+
+
+def test_dashboard_pages(spark, data_root):
+    from listenlake.plans import dashboard, jobs
+
+    data_dir = f"{data_root}/sf0.001"
+    page = dashboard.top_artists_page(jobs.mart_top_artists(spark, data_dir))
+    assert page["table"].collect() == jobs.top_artists(spark, data_dir).collect()
+    assert page["chart"].count() == 3 * page["table"].count()
+    trends = dashboard.listening_trends_page(jobs.mart_hourly_trends(spark, data_dir))
+    assert trends["chart"].count() == 2 * trends["table"].count()
+    places = dashboard.locations_page(jobs.mart_location_stats(spark, data_dir))
+    assert places["chart"].count() == 2 * places["table"].count()
+    you = dashboard.for_you_page(jobs.recommendations_scan(spark, data_dir), "")
+    assert you["list"].collect() == jobs.user_recommendations(spark, data_dir, "").collect()
+    assert dashboard.overview_page(jobs.listens(spark, data_dir))["overview"].count() == 1
