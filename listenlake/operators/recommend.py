@@ -116,11 +116,14 @@ def blocks_for(rows: int, parallelism: int, rows_per_block: int = 100_000) -> in
 
 
 def train_als(encoded: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, reg: float = REG_PARAM,
-              alpha: float = ALPHA, seed: int = SEED, num_blocks: int | None = None) -> ALSModel:
+              alpha: float = ALPHA, seed: int = SEED, num_blocks: int | None = None,
+              checkpoint_interval: int = 5) -> ALSModel:
     """Fit implicit-feedback ALS on ``user_idx, song_idx, rating``.
 
     A fixed seed makes runs repeatable.  Empty input raises ``ValueError``.
-    With a checkpoint directory set, ALS cuts its lineage every 10 iterations.
+    Factors are checkpointed to the shared checkpoint folder every
+    ``checkpoint_interval`` iterations, so a lost executor costs at most that
+    many iterations instead of the whole fit.
     """
     spark = encoded.sparkSession
     checkpoint_root(spark)
@@ -133,7 +136,7 @@ def train_als(encoded: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, re
         userCol="user_idx", itemCol="song_idx", ratingCol="rating",
         implicitPrefs=True, coldStartStrategy="drop",
         rank=rank, maxIter=max_iter, regParam=reg, alpha=alpha, seed=seed,
-        numUserBlocks=num_blocks, numItemBlocks=num_blocks,
+        numUserBlocks=num_blocks, numItemBlocks=num_blocks, checkpointInterval=checkpoint_interval,
     )
     return als.fit(encoded)
 
