@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the data-folder jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the data-folder jobs return.
 
 Each constant is one self-contained query over the tables registered as views
 under their table names (``listen_events``, ``topic_messages``,
@@ -213,7 +213,7 @@ SELECT 'events_rows' AS "check", count(*) AS observed, count(*) > 0 AS passed FR
 UNION ALL SELECT 'events_direct_rows', count(*), true FROM listen_events"""
 
 def oracle_queries() -> dict[str, str]:
-    """Query name -> reference SQL, for the jobs whose result SQL can state."""
+    """Query name -> expected-result SQL, for the jobs whose result SQL can state."""
     return {
         "lake_scan": LAKE_SCAN_SQL,
         "adhoc_file_scan": LAKE_SCAN_SQL,

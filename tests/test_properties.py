@@ -21,7 +21,7 @@ def _iso_python(text: str):
     return value.replace(microsecond=0)
 
 
-def parse_time_reference(text):
+def parse_time_plain(text):
     """Plain-Python statement of the accepted time forms."""
     if text is None:
         return None
@@ -64,16 +64,16 @@ texts = st.lists(st.one_of(iso_texts, digit_texts, compact, junk, st.none()), mi
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(texts)
-def test_parse_time_matches_reference(spark, values):
+def test_parse_time_matches_plain_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "t string")
     got = [r[0] for r in df.select(parse_time("t")).collect()]
-    assert got == [parse_time_reference(v) for v in values]
+    assert got == [parse_time_plain(v) for v in values]
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.one_of(st.integers(-10**15, 10**15).map(str), junk, st.none()), min_size=1, max_size=40))
-def test_from_epoch_millis_matches_reference(spark, values):
-    def reference(v):
+def test_from_epoch_millis_matches_plain_python(spark, values):
+    def plain(v):
         if v is None or not re.fullmatch(r"\s*[+-]?[0-9]+\s*", v):
             return None
         seconds = int(v) // 1000
@@ -83,7 +83,7 @@ def test_from_epoch_millis_matches_reference(spark, values):
 
     df = spark.createDataFrame([(v,) for v in values], "t string")
     got = [r[0] for r in df.select(from_epoch_millis("t")).collect()]
-    assert got == [reference(v) for v in values]
+    assert got == [plain(v) for v in values]
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
