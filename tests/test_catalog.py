@@ -83,3 +83,22 @@ def test_batch_over_a_streamed_lake_folder(spark, data_root, scratch):
     rows = {r.check: r for r in run_batch(spark, config).collect()}
     assert rows["freshness"].passed and rows["recommendations_output"].passed
     assert rows["events_direct_rows"].observed > rows["events_rows"].observed > 0
+
+
+def test_publish_replaces_everything_and_leaves_a_marker(spark, data_root, scratch):
+    import os
+
+    data_dir = f"{data_root}/sf0.001"
+    target = f"{scratch}/recommendations"
+    stored = jobs.recommendations_scan(spark, data_dir)
+    jobs.publish_recommendations(spark, data_dir, target)
+    smaller = spark.createDataFrame(stored.limit(3).collect(), stored.schema)
+    from listenlake.sources.lake import read_recommendations, write_recommendations
+
+    write_recommendations(smaller, target)
+    assert sorted(tuple(r) for r in read_recommendations(spark, target).collect()) == \
+        sorted(tuple(r) for r in smaller.collect())
+    names = os.listdir(target)
+    assert "_SUCCESS" in names and any(n.endswith(".parquet") for n in names)
+    assert sorted(tuple(r) for r in jobs.publish_recommendations(spark, data_dir, target).collect()) == \
+        sorted(tuple(r) for r in stored.collect())
