@@ -182,26 +182,41 @@ def rank_recommendations(recs: DataFrame) -> DataFrame:
     )
 
 
-def recommend(counts: DataFrame, k: int = TOP_K, min_plays: int = MIN_PLAYS, rank: int = RANK,
-              max_iter: int = MAX_ITER, reg: float = REG_PARAM, alpha: float = ALPHA,
-              seed: int = SEED, min_training_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
-    """The whole recommender: play counts in, ranked recommendations out.
+def training_interactions(counts: DataFrame, min_plays: int = MIN_PLAYS) -> DataFrame:
+    """Active listeners' interactions, checkpointed: they are read four times while training.
 
-    ``k`` counts titles, so a listener can get more than ``k`` rows when a
-    title has several artists.  Titles already heard are not filtered out.
-    Fewer than ``min_training_rows`` training rows log a warning and go on;
-    none at all raise ``ValueError`` before anything is written.
+    The reliable checkpoint also keeps lineage short, so a lost executor
+    re-reads them instead of recomputing the semi-join.
     """
     checkpoint_root(counts.sparkSession)
-    # Read four times below; a checkpoint also keeps lineage short for a lost executor.
-    interactions = active_interactions(counts, min_plays).checkpoint(eager=True)
+    return active_interactions(counts, min_plays).checkpoint(eager=True)
+
+
+def recommend_from_interactions(interactions: DataFrame, k: int = TOP_K, rank: int = RANK,
+                                max_iter: int = MAX_ITER, reg: float = REG_PARAM, alpha: float = ALPHA,
+                                seed: int = SEED, min_training_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
+    """Train on prepared interactions and return ranked recommendations (see ``recommend``)."""
     rows = interactions.count()
     if rows == 0:
         raise ValueError("no training rows: no listener has enough plays to train the recommender")
     if rows < min_training_rows:
         log.warning("only %d training rows (fewer than %d); training anyway", rows, min_training_rows)
     labels = index_labels(interactions)
-    blocks = blocks_for(rows, counts.sparkSession.sparkContext.defaultParallelism)
+    blocks = blocks_for(rows, interactions.sparkSession.sparkContext.defaultParallelism)
     model = train_als(encode_interactions(interactions, labels), rank, max_iter, reg, alpha, seed, blocks)
     picks = decode_labels(flatten_recommendations(top_items(model, k)), labels)
     return rank_recommendations(attach_artists(picks, song_artists(interactions)))
+
+
+def recommend(counts: DataFrame, k: int = TOP_K, min_plays: int = MIN_PLAYS, rank: int = RANK,
+              max_iter: int = MAX_ITER, reg: float = REG_PARAM, alpha: float = ALPHA,
+              seed: int = SEED, min_training_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
+    """The whole recommender: play counts in, ranked recommendations out.
+
+    ``k`` counts titles, so a listener can get more than ``k`` rows when a
+    title has several artists.  Titles already heard are not filtered out.
+    Fewer than ``min_training_rows`` training rows log a warning and go on;
+    none at all raise ``ValueError`` before anything is written.
+    """
+    interactions = training_interactions(counts, min_plays)
+    return recommend_from_interactions(interactions, k, rank, max_iter, reg, alpha, seed, min_training_rows)

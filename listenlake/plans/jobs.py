@@ -235,7 +235,7 @@ def encode_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trained(spark: SparkSession, data_dir: str):
-    interactions = active_interactions(spark, data_dir).checkpoint(eager=True)
+    interactions = recommend.training_interactions(play_counts(spark, data_dir))
     labels = recommend.index_labels(interactions)
     model = recommend.train_als(recommend.encode_interactions(interactions, labels))
     return model, labels
