@@ -90,3 +90,14 @@ def test_topic_options_follow_the_ingest_rules():
     assert opts["failOnDataLoss"] == "false"
     assert opts["maxOffsetsPerTrigger"] == "5000"
     assert opts["subscribe"] == "listen-events"
+
+
+def test_s3a_options_take_keys_as_arguments():
+    from listenlake.sources.storage import s3a_options
+
+    # Keys made up for the test.
+    opts = s3a_options("http://storage:9000", "test-key", "test-secret", ssl=False)
+    assert opts["spark.hadoop.fs.s3a.endpoint"] == "http://storage:9000"
+    assert opts["spark.hadoop.fs.s3a.path.style.access"] == "true"
+    assert opts["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"
+    assert opts["spark.hadoop.fs.s3a.access.key"] == "test-key"
