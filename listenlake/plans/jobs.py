@@ -117,6 +117,16 @@ def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.preview(lake_scan(spark, data_dir), n=5)
 
 
+def events_flow_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five unordered lake rows of time, artist, song and first name, to see data arriving."""
+    return reports.preview(lake_scan(spark, data_dir), ["ts", "artist", "song", "firstName"], n=5)
+
+
+def stg_events_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five unordered rows of the staging view, to inspect a model build."""
+    return reports.preview(stg_events(spark, data_dir), n=5)
+
+
 # ---------------------------------------------------------------- marts and reports
 
 

@@ -15,6 +15,7 @@ LAZY_JOBS = [
     "user_recommendations", "active_users", "active_interactions", "song_artist_pairs",
     "training_size_check", "list_lake_files", "freshness_gate", "events_nonempty_gate",
     "recommendations_output_gate", "model_row_counts", "keep_json_lines", "decode_messages",
+    "events_flow_preview", "stg_events_preview",
 ]
 
 

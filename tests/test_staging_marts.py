@@ -137,3 +137,18 @@ def test_dashboard_pages(spark, data_root):
     you = dashboard.for_you_page(jobs.recommendations_scan(spark, data_dir), "")
     assert you["list"].collect() == jobs.user_recommendations(spark, data_dir, "").collect()
     assert dashboard.overview_page(jobs.listens(spark, data_dir))["overview"].count() == 1
+
+
+@pytest.mark.parametrize("name,source", [("table_preview", "lake_scan"), ("stg_events_preview", "stg_events"),
+                                         ("events_flow_preview", "lake_scan")])
+def test_previews_are_sub_multisets_of_their_source(spark, data_root, name, source):
+    from collections import Counter
+
+    from listenlake.plans import jobs
+
+    data_dir = f"{data_root}/odd"
+    preview = getattr(jobs, name)(spark, data_dir)
+    rows = Counter(tuple(r) for r in preview.collect())
+    whole = Counter(tuple(r) for r in getattr(jobs, source)(spark, data_dir).select(*preview.columns).collect())
+    assert sum(rows.values()) == 5
+    assert all(whole[row] >= n for row, n in rows.items())
