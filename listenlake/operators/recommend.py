@@ -182,14 +182,21 @@ def rank_recommendations(recs: DataFrame) -> DataFrame:
     )
 
 
-def training_interactions(counts: DataFrame, min_plays: int = MIN_PLAYS) -> DataFrame:
-    """Active listeners' interactions, checkpointed: they are read four times while training.
-
-    The reliable checkpoint also keeps lineage short, so a lost executor
-    re-reads them instead of recomputing the semi-join.
+def training_interactions(counts: DataFrame, min_plays: int = MIN_PLAYS, checkpoint: bool = True) -> DataFrame:
+    """Active listeners' interactions, which training reads four times.
+
+    When ``counts`` is computed from the lake, the result is checkpointed:
+    later reads skip the aggregation and a lost executor re-reads the
+    checkpoint instead of recomputing it.  When ``counts`` is a published
+    table bucketed by listener, pass ``checkpoint=False``: re-reading the
+    table is cheap, its lineage is already short, and the bucketing lets the
+    semi-join and the listener-id join run without shuffling the interactions.
     """
+    interactions = active_interactions(counts, min_plays)
+    if not checkpoint:
+        return interactions
     checkpoint_root(counts.sparkSession)
-    return active_interactions(counts, min_plays).checkpoint(eager=True)
+    return interactions.checkpoint(eager=True)
 
 
 def recommend_from_interactions(interactions: DataFrame, k: int = TOP_K, rank: int = RANK,
@@ -210,13 +217,15 @@ def recommend_from_interactions(interactions: DataFrame, k: int = TOP_K, rank: i
 
 def recommend(counts: DataFrame, k: int = TOP_K, min_plays: int = MIN_PLAYS, rank: int = RANK,
               max_iter: int = MAX_ITER, reg: float = REG_PARAM, alpha: float = ALPHA,
-              seed: int = SEED, min_training_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
+              seed: int = SEED, min_training_rows: int = MIN_TRAINING_ROWS,
+              checkpoint_interactions: bool = True) -> DataFrame:
     """The whole recommender: play counts in, ranked recommendations out.
 
     ``k`` counts titles, so a listener can get more than ``k`` rows when a
     title has several artists.  Titles already heard are not filtered out.
     Fewer than ``min_training_rows`` training rows log a warning and go on;
-    none at all raise ``ValueError`` before anything is written.
+    none at all raise ``ValueError`` before anything is written.  See
+    ``training_interactions`` for ``checkpoint_interactions``.
     """
-    interactions = training_interactions(counts, min_plays)
+    interactions = training_interactions(counts, min_plays, checkpoint_interactions)
     return recommend_from_interactions(interactions, k, rank, max_iter, reg, alpha, seed, min_training_rows)

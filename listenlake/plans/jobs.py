@@ -282,8 +282,10 @@ def recommend_songs(spark: SparkSession, data_dir: str, output: str | None = Non
     root = work_dir(spark, "recommend")
     db = "listenlake_recommend"
     catalog.create_database(spark, db, f"{root}/db")
-    catalog.publish_table(play_counts(spark, data_dir), db, "mart_user_play_counts", f"{root}/mart_user_play_counts")
-    recs = recommend.recommend(spark.table(f"`{db}`.`mart_user_play_counts`"))
+    catalog.publish_table(play_counts(spark, data_dir), db, "mart_user_play_counts", f"{root}/mart_user_play_counts",
+                          bucket_by=marts.BUCKET_COLUMNS["mart_user_play_counts"])
+    counts = catalog.read_mart(spark, "mart_user_play_counts", db)
+    recs = recommend.recommend(counts, checkpoint_interactions=False)  # bucketed table
     target = output or f"{root}/recommendations"
     write_recommendations(recs, target)
     return read_recommendations(spark, target)
