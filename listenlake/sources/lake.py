@@ -33,6 +33,22 @@ def lake_files_glob(lake: str) -> str:
     return f"{lake.rstrip('/')}/*.parquet"
 
 
+def scan_lake_files(spark: SparkSession, lake: str) -> DataFrame:
+    """Every row of every Parquet file in the lake, committed or not; a lake that is one file reads it.
+
+    A folder without Parquet files gives no rows.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(lake)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.getFileStatus(path).isFile():
+        return scan_files(spark, lake)
+    matches = fs.globStatus(jvm.org.apache.hadoop.fs.Path(lake_files_glob(lake)))
+    if not matches:
+        return spark.createDataFrame([], EVENT_SCHEMA)
+    return scan_files(spark, lake_files_glob(lake))
+
+
 def read_recommendations(spark: SparkSession, path: str) -> DataFrame:
     """Published recommendations with their declared five columns."""
     return spark.read.schema(RECOMMENDATION_SCHEMA).parquet(path)

@@ -102,3 +102,17 @@ def test_publish_replaces_everything_and_leaves_a_marker(spark, data_root, scrat
     assert "_SUCCESS" in names and any(n.endswith(".parquet") for n in names)
     assert sorted(tuple(r) for r in jobs.publish_recommendations(spark, data_dir, target).collect()) == \
         sorted(tuple(r) for r in stored.collect())
+
+
+def test_command_line_batch(spark, data_root, scratch, capsys):
+    from listenlake.__main__ import main
+
+    data_dir = f"{data_root}/sf0.001"
+    code = main(["batch", "--lake", f"{data_dir}/listen_events.parquet", "--listing", f"{data_dir}/lake_files.parquet",
+                 "--output", f"{scratch}/daily", "--now", "2026-03-31T00:00:00", "--db", "cli_batch"])
+    assert code == 0
+    lines = [x for x in capsys.readouterr().out.splitlines() if x.strip()]
+    assert len(lines) == 11 and lines[-1].split()[1] == "recommendations_output"
+    assert main(["batch", "--lake", f"{data_dir}/listen_events.parquet", "--listing",
+                 f"{data_dir}/lake_files.parquet", "--output", f"{scratch}/late", "--now", "2026-06-01T00:00:00",
+                 "--db", "cli_batch"]) == 1
