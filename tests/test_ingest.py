@@ -101,3 +101,11 @@ def test_s3a_options_take_keys_as_arguments():
     assert opts["spark.hadoop.fs.s3a.path.style.access"] == "true"
     assert opts["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"
     assert opts["spark.hadoop.fs.s3a.access.key"] == "test-key"
+
+
+def test_folder_with_foreign_files_is_refused(spark, scratch):
+    lake = f"{scratch}/lake"
+    spark.createDataFrame([("1",)], "ts string").write.parquet(lake)  # files a batch job wrote
+    with pytest.raises(CheckpointMismatch, match="no stream sink committed"):
+        check_checkpoint(spark, lake, f"{scratch}/cp")
+    check_checkpoint(spark, f"{scratch}/empty-lake", f"{scratch}/cp")
