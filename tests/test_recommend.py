@@ -125,3 +125,12 @@ def test_empty_training_input_raises(spark):
     counts = spark.createDataFrame([("a", "s", "x", 1)], "user_id string, song string, artist string, play_count long")
     with pytest.raises(ValueError, match="no training rows"):
         recommend.recommend(counts)
+
+
+def test_fixed_seed_repeats(spark, data_root):
+    counts = jobs.play_counts(spark, f"{data_root}/sf0.001")
+    first = {(r.user_id, r.rec_rank): (r.song, r.artist, r.score) for r in recommend.recommend(counts).collect()}
+    second = {(r.user_id, r.rec_rank): (r.song, r.artist, r.score) for r in recommend.recommend(counts).collect()}
+    assert first.keys() == second.keys()
+    for key, value in first.items():
+        assert second[key][2] == pytest.approx(value[2], rel=1e-4, abs=1e-5)
