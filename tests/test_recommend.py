@@ -134,3 +134,16 @@ def test_fixed_seed_repeats(spark, data_root):
     assert first.keys() == second.keys()
     for key, value in first.items():
         assert second[key][2] == pytest.approx(value[2], rel=1e-4, abs=1e-5)
+
+
+def test_score_top_songs_covers_every_active_listener(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    picks = jobs.score_top_songs(spark, data_dir).collect()
+    labels = jobs.index_labels(spark, data_dir).collect()
+    users = {r.idx for r in labels if r.kind == "user"}
+    titles = sum(1 for r in labels if r.kind == "song")
+    per_user = {}
+    for r in picks:
+        per_user.setdefault(r.user_idx, set()).add(r.song_idx)
+    assert set(per_user) == users
+    assert all(len(songs) == min(10, titles) for songs in per_user.values())
