@@ -33,8 +33,12 @@ def main(argv: list[str] | None = None) -> int:
     commands = parser.add_subparsers(dest="command", required=True)
 
     ingest = commands.add_parser("ingest", help="stream the topic into the Parquet lake")
-    ingest.add_argument("--servers", required=True)
-    ingest.add_argument("--topic", required=True)
+    source = ingest.add_mutually_exclusive_group(required=True)
+    source.add_argument("--servers", help="Kafka bootstrap servers (with --topic)")
+    source.add_argument("--archive", help="folder of Parquet files holding topic records")
+    source.add_argument("--landing", help="folder of JSON-lines text files")
+    ingest.add_argument("--topic")
+    ingest.add_argument("--max-files", type=int, default=1, help="files per trigger for --archive/--landing")
     ingest.add_argument("--lake", required=True)
     ingest.add_argument("--checkpoint", required=True)
     ingest.add_argument("--max-offsets", type=int, default=5000)
@@ -53,10 +57,17 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session()
 
     if args.command == "ingest":
-        from listenlake.sources.topic import read_topic
+        from listenlake.sources.topic import read_landing_text, read_topic, read_topic_archive
         from listenlake.streaming.ingest import run_until_caught_up, start_ingest
 
-        records = read_topic(spark, args.servers, args.topic, args.max_offsets)
+        if args.servers:
+            if not args.topic:
+                parser.error("--servers needs --topic")
+            records = read_topic(spark, args.servers, args.topic, args.max_offsets)
+        elif args.archive:
+            records = read_topic_archive(spark, args.archive, args.max_files)
+        else:
+            records = read_landing_text(spark, args.landing, args.max_files)
         if args.backfill:
             run_until_caught_up(records, args.lake, args.checkpoint, console=args.console)
         else:

@@ -109,3 +109,13 @@ def test_folder_with_foreign_files_is_refused(spark, scratch):
     with pytest.raises(CheckpointMismatch, match="no stream sink committed"):
         check_checkpoint(spark, lake, f"{scratch}/cp")
     check_checkpoint(spark, f"{scratch}/empty-lake", f"{scratch}/cp")
+
+
+def test_command_line_backfill_from_a_landing_folder(spark, scratch):
+    from listenlake.__main__ import main
+
+    _drop(f"{scratch}/landing", "a.json", FIRST + SECOND)
+    code = main(["ingest", "--landing", f"{scratch}/landing", "--lake", f"{scratch}/lake",
+                 "--checkpoint", f"{scratch}/cp", "--backfill"])
+    assert code == 0
+    assert _rows(read_events(spark, f"{scratch}/lake")) == _rows(_batch(spark, FIRST + SECOND))
