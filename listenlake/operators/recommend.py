@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from listenlake.functions import as_rating
 from listenlake.operators.numbering import number_rows
 from listenlake.session import checkpoint_root
+from listenlake.sources.lake import write_recommendations
 
 log = logging.getLogger(__name__)
 
@@ -201,20 +202,38 @@ def training_interactions(counts: DataFrame, min_plays: int = MIN_PLAYS, checkpo
 
 def recommend_from_interactions(interactions: DataFrame, k: int = TOP_K, rank: int = RANK,
                                 max_iter: int = MAX_ITER, reg: float = REG_PARAM, alpha: float = ALPHA,
-                                seed: int = SEED, min_training_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
-    """Train on prepared interactions and return ranked recommendations (see ``recommend``)."""
+                                seed: int = SEED, min_training_rows: int = MIN_TRAINING_ROWS,
+                                labels: DataFrame | None = None) -> DataFrame:
+    """Train on prepared interactions and return ranked recommendations (see ``recommend``).
+
+    ``labels`` may pass in the interactions' ``index_labels`` (for example cached).
+    """
     rows = interactions.count()
     if rows == 0:
         raise ValueError("no training rows: no listener has enough plays to train the recommender")
     if rows < min_training_rows:
         log.warning("only %d training rows (fewer than %d); training anyway", rows, min_training_rows)
-    labels = index_labels(interactions)
+    labels = labels if labels is not None else index_labels(interactions)
     blocks = blocks_for(rows, interactions.sparkSession.sparkContext.defaultParallelism)
     model = train_als(encode_interactions(interactions, labels), rank, max_iter, reg, alpha, seed, blocks)
     picks = decode_labels(flatten_recommendations(top_items(model, k)), labels)
     return rank_recommendations(attach_artists(picks, song_artists(interactions)))
 
 
+def recommend_and_write(interactions: DataFrame, path: str, **params) -> None:
+    """Train, rank and publish to ``path`` by overwrite in one run.
+
+    The label dictionaries are read four times (encode and decode, listeners
+    and titles); they stay cached until the write has finished.  Nothing is
+    written when there are no training rows.
+    """
+    labels = index_labels(interactions).persist()
+    try:
+        write_recommendations(recommend_from_interactions(interactions, labels=labels, **params), path)
+    finally:
+        labels.unpersist()
+
+
 def recommend(counts: DataFrame, k: int = TOP_K, min_plays: int = MIN_PLAYS, rank: int = RANK,
               max_iter: int = MAX_ITER, reg: float = REG_PARAM, alpha: float = ALPHA,
               seed: int = SEED, min_training_rows: int = MIN_TRAINING_ROWS,

@@ -285,9 +285,9 @@ def recommend_songs(spark: SparkSession, data_dir: str, output: str | None = Non
     catalog.publish_table(play_counts(spark, data_dir), db, "mart_user_play_counts", f"{root}/mart_user_play_counts",
                           bucket_by=marts.BUCKET_COLUMNS["mart_user_play_counts"])
     counts = catalog.read_mart(spark, "mart_user_play_counts", db)
-    recs = recommend.recommend(counts, checkpoint_interactions=False)  # bucketed table
+    interactions = recommend.training_interactions(counts, checkpoint=False)  # bucketed table
     target = output or f"{root}/recommendations"
-    write_recommendations(recs, target)
+    recommend.recommend_and_write(interactions, target)
     return read_recommendations(spark, target)
 
 
