@@ -5,10 +5,11 @@ Volinsky, 2008) as Spark ML implements it.  Items are song titles alone, so a
 title shared by several artists is one item, and artists are attached back to
 the picks afterwards: a title of two artists gives two rows with one score.
 
-Pipeline (``recommend``):
+Pipeline (``recommend``; ``recommend_and_write`` also publishes):
 
 1. ``active_interactions``: play-count rows of listeners with at least three
-   plays in total (a semi-join against the aggregated active set).
+   plays in total (a semi-join against the aggregated active set), prepared
+   by ``training_interactions``.
 2. ``index_labels``: dense 0-based ids for listeners and titles, most frequent
    first, built by a distributed sort and per-partition offsets (no label list
    on the driver).
