@@ -152,3 +152,11 @@ def test_previews_are_sub_multisets_of_their_source(spark, data_root, name, sour
     whole = Counter(tuple(r) for r in getattr(jobs, source)(spark, data_dir).select(*preview.columns).collect())
     assert sum(rows.values()) == 5
     assert all(whole[row] >= n for row, n in rows.items())
+
+
+def test_active_interactions_keep_listeners_with_three_plays(events):
+    from listenlake.operators import recommend
+
+    counts = marts.user_play_counts(staging.fct_listens(events))
+    got = sorted(tuple(r) for r in recommend.active_interactions(counts).collect())
+    assert got == [("1", "Home", "A", 2), ("1", "Home", "B", 1)]
