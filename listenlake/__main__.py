@@ -41,7 +41,8 @@ def main(argv: list[str] | None = None) -> int:
     ingest.add_argument("--max-files", type=int, default=1, help="files per trigger for --archive/--landing")
     ingest.add_argument("--lake", required=True)
     ingest.add_argument("--checkpoint", required=True)
-    ingest.add_argument("--max-offsets", type=int, default=5000)
+    ingest.add_argument("--max-offsets", type=int, default=5000, help="topic records per micro-batch at most")
+    ingest.add_argument("--min-partitions", type=int, help="split each topic batch over this many tasks")
     ingest.add_argument("--console", action="store_true", help="also echo each micro-batch")
     ingest.add_argument("--backfill", action="store_true", help="process what is available, then stop")
 
@@ -63,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.servers:
             if not args.topic:
                 parser.error("--servers needs --topic")
-            records = read_topic(spark, args.servers, args.topic, args.max_offsets)
+            records = read_topic(spark, args.servers, args.topic, args.max_offsets, args.min_partitions)
         elif args.archive:
             records = read_topic_archive(spark, args.archive, args.max_files)
         else:
