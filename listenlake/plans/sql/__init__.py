@@ -196,7 +196,9 @@ PUBLISH_RECOMMENDATIONS_SQL = RECOMMENDATIONS_SCAN_SQL
 # Paths relative to their <scheme>://<bucket>/<root>/ prefix.
 _UNDER = "regexp_matches(path, '^[A-Za-z][A-Za-z0-9+.-]*://[^/]+/[^/]+/{folder}/')"
 
-LIST_LAKE_FILES_SQL = f"SELECT path, length, modificationTime FROM lake_files WHERE {_UNDER.format(folder='data')}"
+LIST_LAKE_FILES_SQL = f"""
+SELECT path, length, timezone('UTC', modificationTime) AS modificationTime
+FROM lake_files WHERE {_UNDER.format(folder='data')}"""
 
 FRESHNESS_GATE_SQL = f"""
 SELECT 'freshness' AS "check", count(*) AS observed, count(*) >= 1 AS passed
