@@ -181,6 +181,17 @@ UNION ALL SELECT 'mart_hourly_trends', count(*), true FROM (
 UNION ALL SELECT 'mart_location_stats', count(DISTINCT location), true FROM listens
 UNION ALL SELECT 'mart_user_play_counts', count(*), true FROM (SELECT DISTINCT user_id, song, artist FROM listens)"""
 
+REFRESH_MARTS_SQL = f"""WITH {LISTENS}
+SELECT 'mart_top_artists' AS mart, count(DISTINCT artist) AS rows FROM listens
+UNION ALL SELECT 'mart_hourly_trends', count(*) FROM (SELECT DISTINCT floor(epoch(event_time) / 3600.0) FROM listens)
+UNION ALL SELECT 'mart_location_stats', count(DISTINCT location) FROM listens
+UNION ALL SELECT 'mart_user_play_counts', count(*) FROM (SELECT DISTINCT user_id, song, artist FROM listens)"""
+
+# The catalog job always lists the two external tables and the two staging views.
+REGISTER_LAKE_CATALOG_SQL = """
+SELECT * FROM (VALUES ('events', false), ('fct_listens', true), ('recommendations', false), ('stg_events', true))
+  AS listed(name, is_view)"""
+
 RECOMMENDATIONS_SCAN_SQL = "SELECT user_id, rec_rank, song, artist, score FROM stored_recommendations"
 
 RECOMMENDED_USERS_SQL = "SELECT DISTINCT user_id FROM stored_recommendations ORDER BY user_id"
@@ -247,6 +258,8 @@ def oracle_queries() -> dict[str, str]:
         "encode_interactions": ENCODE_INTERACTIONS_SQL,
         "training_size_check": TRAINING_SIZE_CHECK_SQL,
         "model_row_counts": MODEL_ROW_COUNTS_SQL,
+        "refresh_marts": REFRESH_MARTS_SQL,
+        "register_lake_catalog": REGISTER_LAKE_CATALOG_SQL,
         "recommendations_scan": RECOMMENDATIONS_SCAN_SQL,
         "publish_recommendations": PUBLISH_RECOMMENDATIONS_SQL,
         "recommended_users": RECOMMENDED_USERS_SQL,
