@@ -282,8 +282,9 @@ def recommend_songs(spark: SparkSession, data_dir: str, output: str | None = Non
     root = work_dir(spark, "recommend")
     db = "listenlake_recommend"
     catalog.create_database(spark, db, f"{root}/db")
-    catalog.publish_table(play_counts(spark, data_dir), db, "mart_user_play_counts", f"{root}/mart_user_play_counts",
-                          bucket_by=marts.BUCKET_COLUMNS["mart_user_play_counts"])
+    fact = listens(spark, data_dir)
+    catalog.publish_table(marts.user_play_counts(fact), db, "mart_user_play_counts", f"{root}/mart_user_play_counts",
+                          bucket_by=marts.BUCKET_COLUMNS["mart_user_play_counts"], buckets=catalog.bucket_count(fact))
     counts = catalog.read_mart(spark, "mart_user_play_counts", db)
     interactions = recommend.training_interactions(counts, checkpoint=False)  # bucketed table
     target = output or f"{root}/recommendations"
