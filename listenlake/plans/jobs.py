@@ -23,7 +23,7 @@ from listenlake.operators import marts, quality, recommend, reports, staging
 from listenlake.session import table_path, use_utc, work_dir
 from listenlake.sources import catalog
 from listenlake.sources.files import files_in_folder
-from listenlake.sources.lake import read_events, read_recommendations, scan_files, write_recommendations
+from listenlake.sources.lake import read_events, read_recommendations, scan_lake_files, write_recommendations
 from listenlake.sources.topic import read_topic_table
 from listenlake.streaming.ingest import decode_events, json_lines, message_text
 
@@ -46,9 +46,9 @@ def lake_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adhoc_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the lake's Parquet files with the schema the files carry."""
+    """Every row of the lake's Parquet files, committed or not, with the schema the files carry."""
     use_utc(spark)
-    return scan_files(spark, table_path(data_dir, LAKE))
+    return scan_lake_files(spark, table_path(data_dir, LAKE))
 
 
 def listing(spark: SparkSession, data_dir: str) -> DataFrame:

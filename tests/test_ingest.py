@@ -8,7 +8,7 @@ import shutil
 
 import pytest
 
-from listenlake.sources.lake import lake_files_glob, read_events, scan_files
+from listenlake.sources.lake import lake_files_glob, read_events, scan_files, scan_lake_files
 from listenlake.sources.topic import read_landing_text, topic_options
 from listenlake.streaming.ingest import (
     CheckpointMismatch,
@@ -68,6 +68,8 @@ def test_hand_copied_file_is_ignored_by_the_table_but_seen_by_the_scan(spark, sc
     shutil.copy(os.path.join(lake, part), os.path.join(lake, "manual_copy.parquet"))
     assert read_events(spark, lake).count() == 2
     assert scan_files(spark, lake_files_glob(lake)).count() == 4
+    assert scan_lake_files(spark, lake).count() == 4
+    assert scan_lake_files(spark, f"{scratch}/empty").count() == 0
 
 
 def test_foreign_checkpoint_is_refused_and_nothing_changes(spark, scratch):
