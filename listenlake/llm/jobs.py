@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from listenlake.llm.decontaminate import contamination_report
 from listenlake.llm.exact_dedup import exact_groups
+from listenlake.llm.near_dedup import near_groups
 from listenlake.llm.sharding import shard_documents
 from listenlake.llm.url_filter import RULES, judge_urls, rules_table
 from listenlake.session import table_path
@@ -36,3 +37,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     sharded = shard_documents(_table(spark, data_dir, "documents"))
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its group of near copies and whether it is the one that stays."""
+    return near_groups(_table(spark, data_dir, "documents"))
