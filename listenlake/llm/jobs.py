@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from listenlake.llm.decontaminate import contamination_report
 from listenlake.llm.exact_dedup import exact_groups
+from listenlake.llm.language_id import label_languages
 from listenlake.llm.near_dedup import near_groups
+from listenlake.llm.piece_encoding import encode
 from listenlake.llm.sharding import shard_documents
+from listenlake.llm.token_counts import count_tokens
 from listenlake.llm.url_filter import RULES, judge_urls, rules_table
 from listenlake.session import table_path
 
@@ -42,3 +45,18 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its group of near copies and whether it is the one that stays."""
     return near_groups(_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, judged by its text alone."""
+    return label_languages(_table(spark, data_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens every document has."""
+    return count_tokens(_table(spark, data_dir, "documents"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The piece ids of every document."""
+    return encode(_table(spark, data_dir, "documents"))
