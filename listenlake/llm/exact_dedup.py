@@ -10,6 +10,8 @@ Equal fingerprints are then proved: the texts that share one are compared chunk
 by chunk as the least and greatest chunk at each position, which each task
 reduces before the shuffle, so a group of any size never meets in one place.
 Should different texts share a fingerprint, their SHA-256 digests tell them apart.
+Group tables are checkpointed before rows join them: that leaves Spark free to
+split the rows of a large group over several tasks.
 """
 
 from __future__ import annotations
@@ -68,8 +70,8 @@ def _keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _false_matches(docs: DataFrame, keys: DataFrame, chunk: int = 65536) -> DataFrame:
     """Fingerprints shared by different texts (normally none)."""
-    shared = keys.groupBy("print", "n_bytes").count().where("count > 1").drop("count")
-    suspects = keys.join(shared, ["print", "n_bytes"], "left_semi").select("doc_id", "print", "n_bytes").distinct()
+    shared = keys.groupBy("print", "n_bytes").count().where("count > 1").drop("count").checkpoint()
+    suspects = keys.join(shared, ["print", "n_bytes"], "left_semi").select("doc_id", "print", "n_bytes")
     text = F.translate(F.coalesce("text", F.lit("")), BLANKS, "")
     chunks = F.transform(F.sequence(F.lit(0), F.floor(F.length("text") / chunk).cast("int")), lambda i: F.substring(F.col("text"), i * chunk + 1, F.lit(chunk)))
     return (
@@ -82,6 +84,7 @@ def _false_matches(docs: DataFrame, keys: DataFrame, chunk: int = 65536) -> Data
         .select("print", "n_bytes")
         .distinct()
         .withColumn("differs", F.lit(True))
+        .checkpoint()
     )
 
 
@@ -103,8 +106,8 @@ def exact_groups(docs: DataFrame) -> DataFrame:
         .checkpoint()
     )
     # A digest joins the key only where a fingerprint proved ambiguous.
-    keyed = keys.join(_false_matches(source, keys), ["print", "n_bytes"], "left").withColumn("tie", F.when(F.col("differs"), F.col("text_sha256")).otherwise(F.lit("")))
-    group = ["print", "n_bytes", "tie"]
+    digest = F.when(F.col("differs"), F.col("text_sha256"))
+    keyed = keys.join(_false_matches(source, keys), ["print", "n_bytes"], "left").withColumn("group", F.struct("print", "n_bytes", F.coalesce(digest, F.lit("")).alias("digest")))
     best = F.min(F.struct((-F.col("n_chars")).alias("order"), "doc_id", "row")).alias("best")
-    groups = keyed.groupBy(*group).agg(best, F.count(F.lit(1)).alias("group_size"))
-    return keyed.join(groups, group).select("doc_id", F.col("best.doc_id").alias("keep_id"), "group_size", (F.col("best.row") == F.col("row")).alias("kept"), "text_sha256")
+    groups = keyed.groupBy("group").agg(best, F.count(F.lit(1)).alias("group_size")).checkpoint()
+    return keyed.join(groups, "group").select("doc_id", F.col("best.doc_id").alias("keep_id"), "group_size", (F.col("best.row") == F.col("row")).alias("kept"), "text_sha256")
