@@ -1,19 +1,85 @@
-"""From raw documents to encoded training text, one stage after the other."""
+"""From raw documents to encoded training text, one stage after the other.
+
+Every stage takes the documents its predecessor kept and, but for the last,
+returns them with the same columns.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from listenlake.llm.decontaminate import find_benchmark
+from listenlake.llm.exact_dedup import exact_groups
+from listenlake.llm.language_id import UNKNOWN_LANGUAGE, label_languages
+from listenlake.llm.near_dedup import near_groups
+from listenlake.llm.piece_encoding import encode
+from listenlake.session import table_path, work_dir
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
-STAGES: list[tuple[str, Stage]] = []
+#: Below this posterior no language is clearly ahead of the others.
+LEAST_CERTAIN = 0.5
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Documents whose doc_id is not among the dropped; NULL ids match one another."""
+    ids = dropped.select(F.col("doc_id").alias("dropped_id")).distinct()
+    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti")
+
+
+def _one_of_each(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Documents that a deduplication keeps; if ids repeat, rows of a kept id stay once per text."""
+    repeated = verdicts.groupBy("doc_id").count().where("count > 1").limit(1).count() > 0
+    if not repeated:
+        return _without(docs, verdicts.where("not kept"))
+    kept = verdicts.where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+
+
+def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop texts without a letter and texts that fit no learned language better than the others."""
+    judged = label_languages(docs)
+    return _without(docs, judged.where((F.col("lang_pred") == UNKNOWN_LANGUAGE) | (F.col("score") < LEAST_CERTAIN)))
+
+
+def one_per_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group of equal texts."""
+    return _one_of_each(docs, exact_groups(docs))
+
+
+def one_per_near_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies."""
+    return _one_of_each(docs, near_groups(docs))
+
+
+def no_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that repeat a passage of the benchmark."""
+    found = find_benchmark(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
+    return _without(docs, found.where(F.size("spans") > 0))
+
+
+def piece_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """doc_id and piece ids of what is left, ready for training."""
+    return encode(docs)
+
+
+STAGES: list[tuple[str, Stage]] = [
+    ("language", known_language),
+    ("exact copies", one_per_text),
+    ("near copies", one_per_near_text),
+    ("benchmark", no_benchmark),
+    ("pieces", piece_ids),
+]
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a data folder."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = stage(spark, docs, data_dir)
+    """Apply the stages to the documents of a data folder; each result is stored before the next stage reads it."""
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    folder = work_dir(spark, "corpus")
+    for number, (_, stage) in enumerate(STAGES):
+        stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")
+        docs = spark.read.parquet(f"{folder}/{number}")
     return docs

@@ -12,8 +12,9 @@ from listenlake.llm.near_dedup import near_groups
 from listenlake.llm.piece_encoding import encode
 from listenlake.llm.sharding import shard_documents
 from listenlake.llm.token_counts import count_tokens
+from listenlake.llm.training_order import write_training_order
 from listenlake.llm.url_filter import RULES, judge_urls, rules_table
-from listenlake.session import table_path
+from listenlake.session import table_path, work_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,3 +61,8 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The piece ids of every document."""
     return encode(_table(spark, data_dir, "documents"))
+
+
+def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as binary shards in training order, in a new shared folder; where each sequence lies."""
+    return write_training_order(_table(spark, data_dir, "documents"), work_dir(spark, "training-order"))

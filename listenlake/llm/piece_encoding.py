@@ -94,7 +94,7 @@ def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return grouped.select("word", _best_path(F.col("edges")).alias("ids"))
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary | None = None, listed_words: int = 100_000) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary | None = None, listed_words: int = 20_000) -> DataFrame:
     """The rows of ``docs`` by doc_id with their piece ids; NULL and empty texts have none.
 
     ``listed_words`` bounds the broadcast dictionary and does not affect the result.
