@@ -10,25 +10,24 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from listenlake.schema import EVENT_SCHEMA
 
-# Epoch-millisecond values whose whole seconds fall within 0001-01-01 .. 9999-12-31 UTC,
-# the range a Spark timestamp can show; values outside it read as NULL.
-_MIN_MS = -62135596800 * 1000
-_MAX_MS = 253402300799 * 1000 + 999
+# A Spark timestamp counts microseconds in 64 bits; times it cannot hold read as NULL.
+_MAX_MS = (2**63 - 1) // 1_000_000 * 1000
+_MIN_MS = -_MAX_MS
 
 # Text forms accepted as a time.
-_MILLIS = r"^[0-9]{13}$"
-_SECONDS = r"^[0-9]{9,10}$"
-_COMPACT_DATETIME = r"^[0-9]{14}$"
-_COMPACT_DATE = r"^[0-9]{8}$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_MILLIS = r"^[0-9]{13}\z"
+_SECONDS = r"^[0-9]{9,10}\z"
+_COMPACT_DATETIME = r"^[0-9]{14}\z"
+_COMPACT_DATE = r"^[0-9]{8}\z"
 _ISO_DATETIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?"
-    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
 )
-_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 _MINUTES_ONLY = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})(Z|[+-])"
 
 
@@ -46,9 +45,12 @@ def parse_event(text: Column | str) -> Column:
 
     Keys match case-sensitively and unknown keys are ignored.  A field whose
     value does not fit its type is NULL while the others survive; text that is
-    not a JSON object gives a struct of NULLs.
+    not exactly one JSON object gives NULL.  The text is read as the first of two
+    array elements, so anything after the object makes the count or the syntax wrong.
     """
-    return F.from_json(_col(text), EVENT_SCHEMA, {"mode": "PERMISSIVE"})
+    options = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+    events = F.from_json(F.concat(F.lit("["), _col(text), F.lit(",{}]")), ArrayType(EVENT_SCHEMA), options)
+    return F.when(F.size(events) == 2, F.get(events, 0))
 
 
 def event_id(user: Column | str, ts: Column | str, session: Column | str) -> Column:
@@ -81,8 +83,8 @@ def parse_time(text: Column | str) -> Column:
 
     Accepts 13 digits as epoch milliseconds, 9-10 digits as epoch seconds,
     14 digits as ``yyyyMMddHHmmss``, 8 digits as ``yyyyMMdd`` and ISO-8601
-    date or date-time text with an optional zone (UTC when absent).  NULL, the
-    empty string and any other text give NULL.
+    date-time text with an optional zone (UTC when absent).  NULL, the empty
+    string and any other text, such as a date alone, give NULL.
     """
     c = _col(text)
     zoned = F.when(c.rlike(_ZONE_SUFFIX), c).otherwise(F.concat(c, F.lit("Z")))
@@ -93,7 +95,6 @@ def parse_time(text: Column | str) -> Column:
         .when(c.rlike(_SECONDS), F.timestamp_seconds(c.try_cast("bigint")))
         .when(c.rlike(_COMPACT_DATETIME), F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit("yyyyMMddHHmmssX")))
         .when(c.rlike(_COMPACT_DATE), F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit("yyyyMMddX")))
-        .when(c.rlike(_ISO_DATE), F.concat(c, F.lit("T00:00:00Z")).try_cast("timestamp"))
         .when(c.rlike(_ISO_DATETIME), iso.try_cast("timestamp"))
     )
     return F.date_trunc("second", parsed)

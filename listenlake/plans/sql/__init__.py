@@ -26,7 +26,7 @@ plays AS (
 LISTENS = PLAYS + """,
 listens AS (
   SELECT upper(md5(userId || ts || CAST(sessionId AS VARCHAR))) AS event_id,
-         CASE WHEN TRY_CAST(ts AS BIGINT) BETWEEN -62135596800000 AND 253402300799999
+         CASE WHEN TRY_CAST(ts AS BIGINT) BETWEEN -9223372036854000 AND 9223372036854000
               THEN make_timestamp(CAST(floor(TRY_CAST(ts AS BIGINT) / 1000.0) AS BIGINT) * 1000000) END
            AS event_time,
          userId AS user_id, sessionId AS session_id, artist, song, length, page, location

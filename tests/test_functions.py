@@ -22,14 +22,15 @@ MIDNIGHT = dt.datetime(2024, 1, 1, 0, 0, 0)
 
 def test_parse_time_accepts_the_lenient_forms(spark):
     texts = ["1704067200123", "1704067200", "20240101000000", "20240101", "2024-01-01T00:00:00Z",
-             "2024-01-01T02:00:00.9+02:00", "2024-01-01 00:00:00", "2024-01-01"]
+             "2024-01-01T02:00:00.9+02:00", "2024-01-01 00:00:00"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_time("t")).collect()]
     assert got == [MIDNIGHT] * len(texts)
 
 
 def test_parse_time_rejects_other_text(spark):
-    texts = [None, "", "abc", "NaN", " 1704067200", "17040672001", "2024-13-45T00:00:00Z", "2026"]
+    texts = [None, "", "abc", "NaN", " 1704067200", "17040672001", "2024-13-45T00:00:00Z", "2026",
+             "2024-01-01", "1704067200123\n"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert [r[0] for r in df.select(parse_time("t")).collect()] == [None] * len(texts)
 
@@ -93,3 +94,12 @@ def test_expressions_stay_in_the_jvm(spark):
     df = spark.createDataFrame([("1704067200123",)], "t string")
     plan = df.select(parse_time("t"), from_epoch_millis("t"), F.col("t"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "BatchEvalPython" not in plan
+
+
+def test_parse_event_takes_exactly_one_json_object(spark):
+    # Payloads made up for the test.
+    bad = ['{"ts":"1"} trailing', '{"ts":"1"}{"ts":"2"}', '{"ts":"1"},{"ts":"2"}', "{'ts':'1'}", "", None, "[1]", "{broken"]
+    odd = ['{"ts":"1","length":"NaN"}', '{"ts":"1","length":"Infinity"}']
+    df = spark.createDataFrame([(text,) for text in bad + odd], "value string")
+    got = [(row.ts, row.length) for row in df.select(parse_event("value").alias("e")).select("e.*").collect()]
+    assert got == [(None, None)] * len(bad) + [("1", None)] * len(odd)

@@ -8,6 +8,8 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from listenlake.functions import from_epoch_millis, parse_time
 from listenlake.operators.numbering import number_rows
 
@@ -34,8 +36,6 @@ def parse_time_plain(text):
             return dt.datetime.strptime(text, "%Y%m%d%H%M%S")
         if re.fullmatch(r"[0-9]{8}", text):
             return dt.datetime.strptime(text, "%Y%m%d")
-        if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
-            return _iso_python(text)
         if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]{1,6})?)?"
                         r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?", text):
             return _iso_python(text)
@@ -76,13 +76,10 @@ def test_from_epoch_millis_matches_plain_python(spark, values):
     def plain(v):
         if v is None or not re.fullmatch(r"\s*[+-]?[0-9]+\s*", v):
             return None
-        seconds = int(v) // 1000
-        if not -62135596800 <= seconds <= 253402300799:  # 0001-01-01 .. 9999-12-31
-            return None
-        return EPOCH + dt.timedelta(seconds=seconds)
+        return int(v) // 1000
 
     df = spark.createDataFrame([(v,) for v in values], "t string")
-    got = [r[0] for r in df.select(from_epoch_millis("t")).collect()]
+    got = [r[0] for r in df.select(F.unix_seconds(from_epoch_millis("t"))).collect()]  # years may lie beyond Python's
     assert got == [plain(v) for v in values]
 
 
