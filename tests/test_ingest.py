@@ -121,3 +121,12 @@ def test_command_line_backfill_from_a_landing_folder(spark, scratch):
                  "--checkpoint", f"{scratch}/cp", "--backfill"])
     assert code == 0
     assert _rows(read_events(spark, f"{scratch}/lake")) == _rows(_batch(spark, FIRST + SECOND))
+
+
+def test_checkpoints_of_two_lakes_cannot_be_swapped(spark, scratch):
+    for name in "ab":
+        _drop(f"{scratch}/in-{name}", "1.json", FIRST)
+        run_until_caught_up(read_landing_text(spark, f"{scratch}/in-{name}", 1), f"{scratch}/lake-{name}", f"{scratch}/cp-{name}")
+    for lake, checkpoint in ("ab", "ba"):  # both are at the same batch
+        with pytest.raises(CheckpointMismatch):
+            run_until_caught_up(read_landing_text(spark, f"{scratch}/in-{lake}", 1), f"{scratch}/lake-{lake}", f"{scratch}/cp-{checkpoint}")
