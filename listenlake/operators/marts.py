@@ -51,10 +51,6 @@ def user_play_counts(listens: DataFrame) -> DataFrame:
     return listens.groupBy("user_id", "song", "artist").agg(F.count(F.lit(1)).alias("play_count"))
 
 
-# The play-count matrix is published bucketed by listener: the recommender's
-# per-listener total and active-listener semi-join then run without a shuffle.
-BUCKET_COLUMNS = {"mart_user_play_counts": "user_id"}
-
 # Mart name -> builder from the listens fact, in publishing order.
 MARTS = {
     "mart_top_artists": artist_stats,

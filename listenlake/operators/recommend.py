@@ -43,6 +43,7 @@ TOP_K = 10
 MIN_PLAYS = 3
 MIN_TRAINING_ROWS = 100
 SEED = 42
+BLOCKS = 10
 
 
 def active_users(counts: DataFrame, min_plays: int = MIN_PLAYS) -> DataFrame:
@@ -55,13 +56,23 @@ def active_users(counts: DataFrame, min_plays: int = MIN_PLAYS) -> DataFrame:
     )
 
 
-def active_interactions(counts: DataFrame, min_plays: int = MIN_PLAYS) -> DataFrame:
-    """Every play-count row of an active listener, unchanged: the training input."""
-    return counts.join(active_users(counts, min_plays), "user_id", "left_semi").select(
+def active_interactions(counts: DataFrame, min_plays: int = MIN_PLAYS, users: DataFrame | None = None) -> DataFrame:
+    """Every play-count row of an active listener, unchanged: the training input.
+
+    ``users`` may name the active listeners; by default they are found from ``counts``.
+    """
+    users = users if users is not None else active_users(counts, min_plays)
+    return counts.join(users, "user_id", "left_semi").select(
         "user_id", "song", "artist", "play_count"
     )
 
 
+def active_listeners(listens: DataFrame, min_plays: int = MIN_PLAYS) -> DataFrame:
+    """The same listeners as ``active_users``, counted straight from their plays."""
+    plays = listens.groupBy("user_id").agg(F.count(F.lit(1)).alias("_plays"))
+    return plays.where(F.col("_plays") >= F.lit(min_plays)).select("user_id")
+
+
 def song_artists(interactions: DataFrame) -> DataFrame:
     """Distinct (song, artist) pairs among the given interactions."""
     return interactions.select("song", "artist").distinct()
@@ -109,31 +120,22 @@ def encode_interactions(interactions: DataFrame, labels: DataFrame) -> DataFrame
     )
 
 
-def blocks_for(rows: int, parallelism: int, rows_per_block: int = 100_000) -> int:
-    """ALS blocks for a training set: one per ``rows_per_block`` rows, at least 2, at most ``parallelism``.
-
-    Small inputs train fastest in few blocks; large ones spread over every core.
-    """
-    return max(2, min(parallelism, -(-rows // rows_per_block)))
-
-
 def train_als(encoded: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, reg: float = REG_PARAM,
-              alpha: float = ALPHA, seed: int = SEED, num_blocks: int | None = None,
+              alpha: float = ALPHA, seed: int = SEED, num_blocks: int = BLOCKS,
               checkpoint_interval: int = 5) -> ALSModel:
     """Fit implicit-feedback ALS on ``user_idx, song_idx, rating``.
 
-    A fixed seed makes runs repeatable.  Empty input raises ``ValueError``.
+    A fixed seed makes runs repeatable on any cluster.  ``num_blocks`` splits
+    listeners and titles for training; it affects the starting factors, so it
+    is a parameter and never taken from the cluster or the data.  Empty input raises ``ValueError``.
     Factors are checkpointed to the shared checkpoint folder every
     ``checkpoint_interval`` iterations, so a lost executor costs at most that
     many iterations instead of the whole fit.
     """
     spark = encoded.sparkSession
     checkpoint_root(spark)
-    if num_blocks is None:
-        rows = encoded.count()
-        if rows == 0:
-            raise ValueError("no training rows: no listener has enough plays to train the recommender")
-        num_blocks = blocks_for(rows, spark.sparkContext.defaultParallelism)
+    if encoded.isEmpty():
+        raise ValueError("no training rows: no listener has enough plays to train the recommender")
     als = ALS(
         userCol="user_idx", itemCol="song_idx", ratingCol="rating",
         implicitPrefs=True, coldStartStrategy="drop",
@@ -190,9 +192,7 @@ def training_interactions(counts: DataFrame, min_plays: int = MIN_PLAYS, checkpo
     When ``counts`` is computed from the lake, the result is checkpointed:
     later reads skip the aggregation and a lost executor re-reads the
     checkpoint instead of recomputing it.  When ``counts`` is a published
-    table bucketed by listener, pass ``checkpoint=False``: re-reading the
-    table is cheap, its lineage is already short, and the bucketing lets the
-    semi-join and the listener-id join run without shuffling the interactions.
+    table, pass ``checkpoint=False``: re-reading it is cheap and its lineage short.
     """
     interactions = active_interactions(counts, min_plays)
     if not checkpoint:
@@ -204,7 +204,7 @@ def training_interactions(counts: DataFrame, min_plays: int = MIN_PLAYS, checkpo
 def recommend_from_interactions(interactions: DataFrame, k: int = TOP_K, rank: int = RANK,
                                 max_iter: int = MAX_ITER, reg: float = REG_PARAM, alpha: float = ALPHA,
                                 seed: int = SEED, min_training_rows: int = MIN_TRAINING_ROWS,
-                                labels: DataFrame | None = None) -> DataFrame:
+                                labels: DataFrame | None = None, num_blocks: int = BLOCKS) -> DataFrame:
     """Train on prepared interactions and return ranked recommendations (see ``recommend``).
 
     ``labels`` may pass in the interactions' ``index_labels`` (for example cached).
@@ -215,8 +215,7 @@ def recommend_from_interactions(interactions: DataFrame, k: int = TOP_K, rank: i
     if rows < min_training_rows:
         log.warning("only %d training rows (fewer than %d); training anyway", rows, min_training_rows)
     labels = labels if labels is not None else index_labels(interactions)
-    blocks = blocks_for(rows, interactions.sparkSession.sparkContext.defaultParallelism)
-    model = train_als(encode_interactions(interactions, labels), rank, max_iter, reg, alpha, seed, blocks)
+    model = train_als(encode_interactions(interactions, labels), rank, max_iter, reg, alpha, seed, num_blocks)
     picks = decode_labels(flatten_recommendations(top_items(model, k)), labels)
     return rank_recommendations(attach_artists(picks, song_artists(interactions)))
 
@@ -238,7 +237,7 @@ def recommend_and_write(interactions: DataFrame, path: str, **params) -> None:
 def recommend(counts: DataFrame, k: int = TOP_K, min_plays: int = MIN_PLAYS, rank: int = RANK,
               max_iter: int = MAX_ITER, reg: float = REG_PARAM, alpha: float = ALPHA,
               seed: int = SEED, min_training_rows: int = MIN_TRAINING_ROWS,
-              checkpoint_interactions: bool = True) -> DataFrame:
+              checkpoint_interactions: bool = True, num_blocks: int = BLOCKS) -> DataFrame:
     """The whole recommender: play counts in, ranked recommendations out.
 
     ``k`` counts titles, so a listener can get more than ``k`` rows when a
@@ -248,4 +247,5 @@ def recommend(counts: DataFrame, k: int = TOP_K, min_plays: int = MIN_PLAYS, ran
     ``training_interactions`` for ``checkpoint_interactions``.
     """
     interactions = training_interactions(counts, min_plays, checkpoint_interactions)
-    return recommend_from_interactions(interactions, k, rank, max_iter, reg, alpha, seed, min_training_rows)
+    return recommend_from_interactions(interactions, k, rank, max_iter, reg, alpha, seed, min_training_rows,
+                                       num_blocks=num_blocks)

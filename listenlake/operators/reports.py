@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenlake.functions import round2
+from listenlake.operators.numbering import number_rows
 
 
 def overview(listens: DataFrame) -> DataFrame:
@@ -45,6 +46,26 @@ def ordered(mart: DataFrame, name: str) -> DataFrame:
     return mart.orderBy(*keys)
 
 
+def display_positions(models: dict[str, DataFrame]) -> DataFrame:
+    """Rows of all marts in one table with their position in display order.
+
+    Marts are numbered in one distributed sort.  Columns a mart lacks are NULL.
+    """
+    plays = {"mart_hourly_trends": "total_listens", "mart_location_stats": "total_plays"}
+    columns = {"hour_timestamp": "timestamp", "location": "string", "user_id": "string", "song": "string", "artist": "string"}
+    rows = None
+    for name, mart in models.items():
+        known = [F.col(c) if c in mart.columns else F.lit(None).cast(kind).alias(c) for c, kind in columns.items()]
+        part = mart.select(F.lit(name).alias("mart"), *known, F.col(plays.get(name, "play_count")).cast("long").alias("plays"))
+        rows = part if rows is None else rows.unionByName(part)
+    by_plays = F.when(F.col("mart") == "mart_hourly_trends", F.lit(0)).otherwise(-F.col("plays"))
+    keys = [F.asc_nulls_last(c) for c in ("hour_timestamp", "location", "user_id", "song", "artist")]
+    numbered = number_rows(rows.orderBy("mart", by_plays, *keys), "place")
+    starts = F.broadcast(numbered.groupBy("mart").agg(F.min("place").alias("start")))  # a row per mart
+    position = (F.col("place") - F.col("start") + 1).alias("position")
+    return numbered.join(starts, "mart").select("mart", position, *columns, "plays")
+
+
 def top_artists(mart: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` artists with the most plays, with all mart columns."""
     return mart.orderBy(F.desc("play_count"), F.asc("artist")).limit(n)

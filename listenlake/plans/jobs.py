@@ -170,6 +170,12 @@ def hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hourly_series(mart_hourly_trends(spark, data_dir))
 
 
+def mart_display_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the four marts with its place in the mart's display order, from 1."""
+    fact = listens(spark, data_dir)
+    return reports.display_positions({name: build(fact) for name, build in marts.MARTS.items()})
+
+
 def artist_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top artists' three metrics in long form."""
     return reports.artist_metrics(top_artists(spark, data_dir))
@@ -225,7 +231,8 @@ def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Play-count rows of active listeners: the training input."""
-    return recommend.active_interactions(play_counts(spark, data_dir))
+    fact = listens(spark, data_dir)
+    return recommend.active_interactions(marts.user_play_counts(fact), users=recommend.active_listeners(fact))
 
 
 def song_artist_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,7 +247,7 @@ def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active interactions with listener and title ids and a float rating."""
-    interactions = active_interactions(spark, data_dir)
+    interactions = recommend.training_interactions(play_counts(spark, data_dir))
     return recommend.encode_interactions(interactions, recommend.index_labels(interactions))
 
 
@@ -283,10 +290,9 @@ def recommend_songs(spark: SparkSession, data_dir: str, output: str | None = Non
     db = "listenlake_recommend"
     catalog.create_database(spark, db, f"{root}/db")
     fact = listens(spark, data_dir)
-    catalog.publish_table(marts.user_play_counts(fact), db, "mart_user_play_counts", f"{root}/mart_user_play_counts",
-                          bucket_by=marts.BUCKET_COLUMNS["mart_user_play_counts"], buckets=catalog.bucket_count(fact))
+    catalog.publish_table(marts.user_play_counts(fact), db, "mart_user_play_counts", f"{root}/mart_user_play_counts")
     counts = catalog.read_mart(spark, "mart_user_play_counts", db)
-    interactions = recommend.training_interactions(counts, checkpoint=False)  # bucketed table
+    interactions = recommend.training_interactions(counts, checkpoint=False)
     target = output or f"{root}/recommendations"
     recommend.recommend_and_write(interactions, target)
     return read_recommendations(spark, target)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from listenlake.schema import EVENT_SCHEMA, RECOMMENDATION_SCHEMA
+from listenlake.session import checkpoint_root
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
@@ -57,6 +58,9 @@ def read_recommendations(spark: SparkSession, path: str) -> DataFrame:
 def write_recommendations(recs: DataFrame, path: str) -> None:
     """Publish recommendations as Parquet, replacing everything the folder held.
 
-    The committer leaves the part files and a ``_SUCCESS`` marker.
+    The rows are computed and checkpointed before the folder is touched, so a
+    failure while scoring leaves the published ones in place.  The committer
+    leaves the part files and a ``_SUCCESS`` marker.
     """
-    recs.select([f.name for f in RECOMMENDATION_SCHEMA.fields]).write.mode("overwrite").parquet(path)
+    checkpoint_root(recs.sparkSession)
+    recs.select([f.name for f in RECOMMENDATION_SCHEMA.fields]).checkpoint().write.mode("overwrite").parquet(path)

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from listenlake.operators import reports
 from listenlake.plans import batch, jobs
 from listenlake.sources import catalog
+from listenlake.sources.lake import write_recommendations
 
 
 def test_register_twice_gives_the_same_listing(spark, data_root, scratch):
@@ -116,3 +120,35 @@ def test_command_line_batch(spark, data_root, scratch, capsys):
     assert main(["batch", "--lake", f"{data_dir}/listen_events.parquet", "--listing",
                  f"{data_dir}/lake_files.parquet", "--output", f"{scratch}/late", "--now", "2026-06-01T00:00:00",
                  "--db", "cli_batch"]) == 1
+
+
+def test_batch_stops_at_an_empty_lake_and_passes_a_half_written_file(spark, data_root, scratch):
+    from listenlake.plans.batch import BatchConfig, run_batch
+
+    events = spark.read.parquet(f"{data_root}/sf0.001/listen_events.parquet")
+    now = dt.datetime.now(dt.timezone.utc) + dt.timedelta(minutes=1)
+    for name, rows in (("empty", events.limit(0)), ("full", events)):
+        rows.write.parquet(f"{scratch}/{name}/data")
+        config = BatchConfig(lake=f"{scratch}/{name}/data", root=f"{scratch}/{name}", output=f"{scratch}/{name}/out", now=now, db=f"batch_{name}", direct=f"{scratch}/broken")
+        with open(f"{scratch}/broken", "w") as file:
+            file.write("PAR1 cut short")
+        checks = [row.check for row in run_batch(spark, config).collect()]
+        assert checks[-1] == ("events_rows" if name == "empty" else "recommendations_output")
+        assert "events_direct_rows" not in checks
+
+
+def test_failed_scoring_leaves_the_published_recommendations(spark, data_root, scratch):
+    old = spark.read.parquet(f"{data_root}/sf0.001/stored_recommendations.parquet")
+    write_recommendations(old, f"{scratch}/recs")
+    with pytest.raises(Exception, match="scoring failed"):
+        write_recommendations(old.withColumn("song", F.raise_error(F.lit("scoring failed")).cast("string")), f"{scratch}/recs")
+    assert spark.read.parquet(f"{scratch}/recs").count() == old.count()
+
+
+def test_display_order_numbers_every_mart_row(spark, data_root):
+    rows = jobs.mart_display_order(spark, f"{data_root}/sf0.001").collect()
+    for name in ("mart_top_artists", "mart_hourly_trends", "mart_location_stats", "mart_user_play_counts"):
+        mart = sorted((row for row in rows if row.mart == name), key=lambda row: row.position)
+        assert [row.position for row in mart] == list(range(1, len(mart) + 1))
+        if name != "mart_hourly_trends":
+            assert mart == sorted(mart, key=lambda row: (-row.plays, row.location or "", row.user_id or "", row.song or "", row.artist or ""))

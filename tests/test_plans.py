@@ -46,26 +46,8 @@ def test_marts_aggregate_before_the_shuffle(spark, data_root):
     assert "md5" not in plan
 
 
-def test_bucketed_play_counts_need_no_shuffle_for_the_active_filter(spark, data_root, scratch):
-    from listenlake.operators import recommend
-    from listenlake.sources import catalog
-
-    data_dir = f"{data_root}/sf0.001"
-    catalog.create_database(spark, "plan_buckets", f"{scratch}/db")
-    catalog.publish_table(jobs.play_counts(spark, data_dir), "plan_buckets", "counts", f"{scratch}/counts",
-                          bucket_by="user_id", buckets=4)
-    plan = _plan(recommend.active_interactions(spark.table("plan_buckets.counts")))
-    assert "Bucketed: true" in plan
-    assert "Exchange hashpartitioning" not in plan
-
-
-def test_bucket_count_follows_the_input(spark, data_root):
-    from listenlake.sources import catalog
-
-    small = jobs.listens(spark, f"{data_root}/sf0.001")
-    assert catalog.bucket_count(small) == 1
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4KB")
-    try:
-        assert 1 < catalog.bucket_count(jobs.listens(spark, f"{data_root}/sf0.01")) <= 8
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+def test_active_listeners_are_found_without_a_second_play_count(spark, data_root):
+    plan = _plan(jobs.active_interactions(spark, f"{data_root}/sf0.001"))
+    final_counts = [line for line in plan.splitlines() if "HashAggregate(keys=[user_id" in line and "artist" in line]
+    assert len(final_counts) <= 2  # partial and final, once
+    assert "REPARTITION_BY" not in plan

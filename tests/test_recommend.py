@@ -147,3 +147,12 @@ def test_score_top_songs_covers_every_active_listener(spark, data_root):
         per_user.setdefault(r.user_idx, set()).add(r.song_idx)
     assert set(per_user) == users
     assert all(len(songs) == min(10, titles) for songs in per_user.values())
+
+
+def test_picks_do_not_depend_on_how_the_rows_are_spread(spark, data_root):
+    counts = jobs.play_counts(spark, f"{data_root}/sf0.001")
+    picks = [
+        {(r.user_id, r.song, r.artist): r.rec_rank for r in recommend.recommend(counts.repartition(parts), max_iter=3).collect()}
+        for parts in (2, 7)
+    ]
+    assert picks[0].keys() == picks[1].keys()
