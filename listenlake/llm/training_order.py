@@ -7,8 +7,8 @@ numbers: every sequence gets one slot, which any machine can compute alone.
 Sequences then move to the task that writes their range of slots, so a trainer
 reads shards from front to back and resumes at any slot by a multiplication.
 
-A first pass counts the tokens of every input partition, which fixes where each
-partition's sequences begin.  ``docs`` must therefore come straight from stored files.
+Documents are tokenised once and the tokens stored.  Counting them by input
+partition fixes where each partition's sequences begin.
 """
 
 from __future__ import annotations
@@ -16,9 +16,8 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +27,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listenlake.session import checkpoint_root
+from listenlake.session import work_dir
 
 # How the vocabulary's public tokenizer splits text before merging bytes.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_TWO_BLANKS = re.compile(r"\s\s|^\s|\s$")
-_CACHED_WORDS = 1_000_000
+_ARROW_IDS = {"string": pa.string(), "bigint": pa.int64()}
 
 
 def default_ranks() -> str:
@@ -47,28 +45,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def encoder(ranks: dict[bytes, int]) -> Callable[[str | None], bytes]:
-    """A function from text to its 16-bit token ids, followed by the end mark (the first free id)."""
-    encoding = tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    end, known = np.uint16(len(ranks)).tobytes(), {}
+def encoder(ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    """The tokenizer of a rank file."""
+    return tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(text: str | None) -> bytes:
-        if not text:
-            return end
-        if _TWO_BLANKS.search(text):  # blanks may share a token: encode in one go
-            return encoding.encode_to_numpy(text).astype(np.uint16).tobytes() + end
-        found = []
-        first, *rest = text.split(" ")
-        for word in (first, *(" " + word for word in rest)):
-            ids = known.get(word)
-            if ids is None:
-                if len(known) >= _CACHED_WORDS:
-                    known.clear()
-                ids = known[word] = np.array(encoding.encode_ordinary(word), np.uint16).tobytes()
-            found.append(ids)
-        return b"".join(found) + end
 
-    return encode
+def _id_kind(docs: DataFrame) -> str:
+    return "string" if docs.schema["doc_id"].dataType.simpleString() == "string" else "bigint"
 
 
 def slot_of(number: int, total: int, key: str) -> int:
@@ -85,14 +68,47 @@ def slot_of(number: int, total: int, key: str) -> int:
             return number
 
 
-def _partition_tokens(docs: DataFrame, ranks) -> dict[int, int]:
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, tokens = encoder(ranks.value), 0
+def _store_tokens(docs: DataFrame, encoding: tiktoken.Encoding, length: int) -> DataFrame:
+    """Tokenise all documents once and store runs of at most ``length`` tokens.
+
+    part and first place a run in the tokens of its input partition, n is its
+    number of tokens, and docs tells where in it each document begins.
+    """
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(encoding)
+
+    def tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding, part = shared.value, TaskContext.get().partitionId()
+        end = np.uint16(encoding.n_vocab).tobytes()
+        held, inside, size, first = [], [], 0, 0
+
+        def run() -> dict:
+            return {"part": part, "first": first, "n": size // 2, "tokens": b"".join(held), "docs": inside}
+
         for batch in batches:
-            tokens += sum(len(encode(text)) for text in batch.column("text").to_pylist()) // 2
-        yield pa.RecordBatch.from_pydict({"part": pa.array([TaskContext.get().partitionId()], pa.int32()), "tokens": pa.array([tokens], pa.int64())})
+            ready = []
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                tokens, start = (encoding.encode_to_numpy(text).astype(np.uint16).tobytes() if text else b"") + end, 0
+                while start < len(tokens):
+                    taken = tokens[start : start + 2 * length - size]
+                    held.append(taken)
+                    inside.append({"id": doc_id, "at": size // 2})
+                    start += len(taken)
+                    size += len(taken)
+                    if size == 2 * length:
+                        ready.append(run())
+                        held, inside, size, first = [], [], 0, first + length
+            yield pa.RecordBatch.from_pylist(ready, runs)
+        if held:
+            yield pa.RecordBatch.from_pylist([run()], runs)
 
-    return {row.part: row.tokens for row in docs.select("doc_id", "text").mapInArrow(count, "part int, tokens long").collect()}  # a row per partition
+    id_kind = _id_kind(docs)
+    inside_type = pa.list_(pa.struct([("id", _ARROW_IDS[id_kind]), ("at", pa.int32())]))
+    runs = pa.schema([("part", pa.int32()), ("first", pa.int64()), ("n", pa.int32()), ("tokens", pa.binary()), ("docs", inside_type)])
+    path = work_dir(spark, "tokens")
+    stored = docs.select("doc_id", "text").mapInArrow(tokenise, f"part int, first long, n int, tokens binary, docs array<struct<id: {id_kind}, at: int>>")
+    stored.write.parquet(path, compression="zstd")
+    return spark.read.parquet(path)
 
 
 def write_training_order(docs: DataFrame, folder: str, key: str = "0", length: int = 2048, shard_slots: int = 8192, ranks_path: str | None = None) -> DataFrame:
@@ -102,49 +118,33 @@ def write_training_order(docs: DataFrame, folder: str, key: str = "0", length: i
     permutation), and doc_ids of the documents that have tokens in it.  The last
     sequence is filled up with end marks.  NULL and empty texts are an end mark alone.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
-    ranks = spark.sparkContext.broadcast(read_ranks(ranks_path or default_ranks()))
-    counts = _partition_tokens(docs, ranks)
+    encoding = encoder(read_ranks(ranks_path or default_ranks()))
+    end = np.uint16(encoding.n_vocab).tobytes()
+    stored = _store_tokens(docs, encoding, length)
     begins, so_far = {}, 0
-    for part in sorted(counts):
-        begins[part] = so_far
-        so_far += counts[part]
+    for row in stored.groupBy("part").agg(F.sum("n").alias("n")).orderBy("part").collect():  # a row per input partition
+        begins[row.part] = so_far
+        so_far += row.n
     total = -(-so_far // length)
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
-        encode, position = encoder(ranks.value), begins.get(part, 0)
-        held, ids = [], []
-
-        def piece(size: int) -> dict:
-            number = (position - size) // length
-            return {"slot": slot_of(number, total, key), "sequence": number, "at": (position - size) % length, "tokens": b"".join(held), "ids": list(dict.fromkeys(ids))}
-
-        size = 0
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ready = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                tokens, start = encode(text), 0
-                while start < len(tokens):
-                    taken = tokens[start : start + 2 * (length - position % length)]
-                    held.append(taken)
-                    ids.append(doc_id)
-                    start += len(taken)
-                    position += len(taken) // 2
-                    size += len(taken) // 2
-                    if position % length == 0:
-                        ready.append(piece(size))
-                        held, ids, size = [], [], 0
-            yield pa.RecordBatch.from_pylist(ready, pieces)
-        if position != begins.get(part, 0) + counts.get(part, 0):
-            raise RuntimeError("the documents changed between two reads; store them first")
-        if held:
-            yield pa.RecordBatch.from_pylist([piece(size)], pieces)
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    pieces = pa.schema([("slot", pa.int64()), ("sequence", pa.int64()), ("at", pa.int32()), ("tokens", pa.binary()), ("ids", pa.list_(pa.string() if id_type == "string" else pa.int64()))])
-    end = np.uint16(len(ranks.value)).tobytes()
+            placed = []
+            for run in batch.to_pylist():
+                position, start = begins[run["part"]] + run["first"], 0
+                while start < run["n"]:  # a run lies in one sequence or across two
+                    number, at = divmod(position + start, length)
+                    stop = min(run["n"], start + length - at)
+                    ends = [doc["at"] for doc in run["docs"][1:]] + [run["n"]]
+                    ids = [doc["id"] for doc, over in zip(run["docs"], ends) if doc["at"] < stop and over > start]
+                    slot = slot_of(number, total, key)
+                    placed.append({"shard": slot // shard_slots, "slot": slot, "sequence": number, "at": at, "tokens": run["tokens"][2 * start : 2 * stop], "ids": ids})
+                    start = stop
+            yield pa.RecordBatch.from_pylist(placed, pieces)
+
+    id_kind = _id_kind(docs)
+    ids_type = pa.list_(_ARROW_IDS[id_kind])
+    pieces = pa.schema([("shard", pa.int32()), ("slot", pa.int64()), ("sequence", pa.int64()), ("at", pa.int32()), ("tokens", pa.binary()), ("ids", ids_type)])
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -174,12 +174,12 @@ def write_training_order(docs: DataFrame, folder: str, key: str = "0", length: i
             yield pa.RecordBatch.from_pylist(rows, manifest)
         finish()
 
-    manifest = pa.schema([("slot", pa.int64()), ("shard", pa.int64()), ("byte_offset", pa.int64()), ("sequence", pa.int64()), ("ids", pieces.field("ids").type)])
-    kind = f"array<{'string' if id_type == 'string' else 'bigint'}>"
-    cut_up = docs.select("doc_id", "text").mapInArrow(cut, f"slot long, sequence long, at int, tokens binary, ids {kind}").withColumn("shard", F.floor(F.col("slot") / shard_slots))
-    placed = cut_up.repartitionByRange(max(1, -(-total // shard_slots)), "shard").sortWithinPartitions("slot", "at").drop("shard")
-    written = placed.mapInArrow(write, f"slot long, shard long, byte_offset long, sequence long, ids {kind}").checkpoint()
-    # A sequence that two input partitions share came in two pieces.
+    manifest = pa.schema([("slot", pa.int64()), ("shard", pa.int64()), ("byte_offset", pa.int64()), ("sequence", pa.int64()), ("ids", ids_type)])
+    placed = stored.mapInArrow(place, f"shard int, slot long, sequence long, at int, tokens binary, ids array<{id_kind}>")
+    # Shards are ranges of slots, so the range of every piece is known without sampling.
+    ranged = placed.repartitionById(max(1, -(-total // shard_slots)), F.col("shard")).sortWithinPartitions("slot", "at").drop("shard")
+    written = ranged.mapInArrow(write, f"slot long, shard long, byte_offset long, sequence long, ids array<{id_kind}>").checkpoint()
+    # Most sequences came in two pieces.
     return written.groupBy("slot", "shard", "byte_offset", "sequence").agg(F.array_distinct(F.flatten(F.collect_list("ids"))).alias("doc_ids"))
 
 
