@@ -36,14 +36,17 @@ def passages(messages: DataFrame) -> DataFrame:
 
 
 def _threads(replies: DataFrame) -> DataFrame:
-    """first message and depth of each message, by doubling the distance looked back until all reach a start."""
-    state = replies.select("row", F.coalesce("parent", "row").alias("up"), F.when(F.col("parent").isNull(), 0).otherwise(1).alias("depth")).checkpoint()
-    before = -1
-    while (now := state.agg(F.sum("depth")).first()[0] or 0) != before:
-        before = now
-        above = state.select(F.col("row").alias("up"), F.col("up").alias("higher"), F.col("depth").alias("more"))
-        state = state.join(above, "up").select("row", F.col("higher").alias("up"), (F.col("depth") + F.col("more")).alias("depth")).checkpoint()
-    return state
+    """first message and depth of each message, by doubling the distance looked back until all reach a start.
+
+    Messages that have reached their start take no further part, so a long thread's start is not joined again and again.
+    """
+    ended = F.col("parent").isNull()
+    state = replies.select("row", F.coalesce("parent", "row").alias("up"), F.when(ended, 0).otherwise(1).alias("depth"), ended.alias("ended")).checkpoint()
+    while not state.where("not ended").isEmpty():
+        above = state.select(F.col("row").alias("up"), F.col("up").alias("higher"), F.col("depth").alias("more"), F.col("ended").alias("reached"))
+        moved = state.where("not ended").join(above, "up").select("row", F.col("higher").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), F.col("reached").alias("ended"))
+        state = state.where("ended").unionByName(moved).checkpoint()
+    return state.drop("ended")
 
 
 def link_quotes(messages: DataFrame) -> DataFrame:
