@@ -107,12 +107,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary | None = None, listed_words:
         parts, known = shared.value
         pieces = Vocabulary(*parts)
         trie = Trie(pieces)
+        spelled = {piece: np.int32(i).tobytes() for piece, (_, i) in pieces.pieces.items()}
+        byte_ids = [np.int32(i).tobytes() for i in pieces.byte_ids]
         for batch in batches:
             texts = batch.column("text").to_pylist()
             rare = set()
             for text in texts:
                 rare.update(split_words(text))
-            encoded = known | {word: _ids(pieces, word, starts) for word, starts, _ in trie.walk(sorted(rare - known.keys()))}
+            encoded = known | {word: _ids(spelled, byte_ids, word, starts) for word, starts, _ in trie.walk(sorted(rare - known.keys()))}
             found = [b"".join(map(encoded.__getitem__, split_words(text))) for text in texts]
             offsets = np.cumsum([0, *map(len, found)]) // 4
             ids = pa.LargeListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(found), np.int32))).cast(pa.list_(pa.int32()))
@@ -122,13 +124,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary | None = None, listed_words:
     return docs.select("doc_id", "text").mapInArrow(look_up, f"doc_id {kind}, ids array<int>")
 
 
-def _ids(vocabulary: Vocabulary, word: str, starts: list[int]) -> bytes:
+def _ids(spelled: dict[str, bytes], byte_ids: list[bytes], word: str, starts: list[int]) -> bytes:
     found, end = [], len(word)
     while end:
-        piece = vocabulary.pieces.get(word[starts[end] : end])
-        found.append([piece[1]] if piece else [vocabulary.byte_ids[byte] for byte in word[starts[end] : end].encode()])
-        end = starts[end]
-    return np.array([i for ids in reversed(found) for i in ids], np.int32).tobytes()
+        start = starts[end]
+        piece = word[start:end]
+        found.append(spelled.get(piece) or b"".join([byte_ids[byte] for byte in piece.encode()]))
+        end = start
+    found.reverse()
+    return b"".join(found)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary | None = None) -> DataFrame:
