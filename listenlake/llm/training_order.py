@@ -1,14 +1,14 @@
 """Write tokenised documents as fixed-stride binary shards in training order.
 
-Documents are tokenised with a byte-level BPE, joined with an end mark after
-each, and cut into sequences of equal length.  A keyed Feistel network over the next
+The documents of each input partition are tokenised with a byte-level BPE, joined
+with an end mark after each, and cut into sequences of equal length.  A keyed Feistel network over the next
 power of four, walked until it lands inside the range, permutes the sequence
 numbers: every sequence gets one slot, which any machine can compute alone.
 Sequences then move to the task that writes their range of slots, so a trainer
 reads shards from front to back and resumes at any slot by a multiplication.
 
-Documents are tokenised once and the tokens stored.  Counting them by input
-partition fixes where each partition's sequences begin.
+Documents are tokenised once and the sequences stored.  Counting them by input
+partition fixes where each partition's numbers begin.
 """
 
 from __future__ import annotations
@@ -68,22 +68,27 @@ def slot_of(number: int, total: int, key: str) -> int:
             return number
 
 
-def _store_tokens(docs: DataFrame, encoding: tiktoken.Encoding, length: int) -> DataFrame:
-    """Tokenise all documents once and store runs of at most ``length`` tokens.
+def _codec() -> pa.Codec:
+    return pa.Codec("zstd", compression_level=6)
 
-    part and first place a run in the tokens of its input partition, n is its
-    number of tokens, and docs tells where in it each document begins.
+
+def _store_sequences(docs: DataFrame, encoding: tiktoken.Encoding, length: int) -> DataFrame:
+    """Tokenise all documents once and store their sequences, each compressed by itself.
+
+    part and n place a sequence in its input partition; doc_ids are the documents with tokens in it.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(encoding)
+    id_kind = _id_kind(docs)
+    columns = pa.schema([("part", pa.int32()), ("n", pa.int64()), ("tokens", pa.binary()), ("doc_ids", pa.list_(_ARROW_IDS[id_kind]))])
 
     def tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, part = shared.value, TaskContext.get().partitionId()
+        encoding, codec, part = shared.value, _codec(), TaskContext.get().partitionId()
         end = np.uint16(encoding.n_vocab).tobytes()
-        held, inside, size, first = [], [], 0, 0
+        held, inside, size, n = [], {}, 0, 0
 
-        def run() -> dict:
-            return {"part": part, "first": first, "n": size // 2, "tokens": b"".join(held), "docs": inside}
+        def sequence() -> dict:
+            return {"part": part, "n": n, "tokens": codec.compress(b"".join(held), asbytes=True), "doc_ids": list(inside)}
 
         for batch in batches:
             ready = []
@@ -92,21 +97,19 @@ def _store_tokens(docs: DataFrame, encoding: tiktoken.Encoding, length: int) ->
                 while start < len(tokens):
                     taken = tokens[start : start + 2 * length - size]
                     held.append(taken)
-                    inside.append({"id": doc_id, "at": size // 2})
+                    inside[doc_id] = True
                     start += len(taken)
                     size += len(taken)
                     if size == 2 * length:
-                        ready.append(run())
-                        held, inside, size, first = [], [], 0, first + length
-            yield pa.RecordBatch.from_pylist(ready, runs)
+                        ready.append(sequence())
+                        held, inside, size, n = [], {}, 0, n + 1
+            yield pa.RecordBatch.from_pylist(ready, columns)
         if held:
-            yield pa.RecordBatch.from_pylist([run()], runs)
+            held.append(end * (length - size // 2))
+            yield pa.RecordBatch.from_pylist([sequence()], columns)
 
-    id_kind = _id_kind(docs)
-    inside_type = pa.list_(pa.struct([("id", _ARROW_IDS[id_kind]), ("at", pa.int32())]))
-    runs = pa.schema([("part", pa.int32()), ("first", pa.int64()), ("n", pa.int32()), ("tokens", pa.binary()), ("docs", inside_type)])
-    path = work_dir(spark, "tokens")
-    stored = docs.select("doc_id", "text").mapInArrow(tokenise, f"part int, first long, n int, tokens binary, docs array<struct<id: {id_kind}, at: int>>")
+    path = work_dir(spark, "sequences")
+    stored = docs.select("doc_id", "text").mapInArrow(tokenise, f"part int, n long, tokens binary, doc_ids array<{id_kind}>")
     stored.write.parquet(path, compression="zstd")
     return spark.read.parquet(path)
 
@@ -116,71 +119,50 @@ def write_training_order(docs: DataFrame, folder: str, key: str = "0", length: i
 
     Columns: slot, shard, byte_offset in the shard, sequence (number before the
     permutation), and doc_ids of the documents that have tokens in it.  The last
-    sequence is filled up with end marks.  NULL and empty texts are an end mark alone.
+    sequence of each input partition is filled up with end marks.  NULL and empty
+    texts are an end mark alone.
     """
-    encoding = encoder(read_ranks(ranks_path or default_ranks()))
-    end = np.uint16(encoding.n_vocab).tobytes()
-    stored = _store_tokens(docs, encoding, length)
-    begins, so_far = {}, 0
-    for row in stored.groupBy("part").agg(F.sum("n").alias("n")).orderBy("part").collect():  # a row per input partition
-        begins[row.part] = so_far
-        so_far += row.n
-    total = -(-so_far // length)
+    stored = _store_sequences(docs, encoder(read_ranks(ranks_path or default_ranks())), length)
+    begins, total = {}, 0
+    for row in stored.groupBy("part").count().orderBy("part").collect():  # a row per input partition
+        begins[row.part] = total
+        total += row["count"]
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            placed = []
-            for run in batch.to_pylist():
-                position, start = begins[run["part"]] + run["first"], 0
-                while start < run["n"]:  # a run lies in one sequence or across two
-                    number, at = divmod(position + start, length)
-                    stop = min(run["n"], start + length - at)
-                    ends = [doc["at"] for doc in run["docs"][1:]] + [run["n"]]
-                    ids = [doc["id"] for doc, over in zip(run["docs"], ends) if doc["at"] < stop and over > start]
-                    slot = slot_of(number, total, key)
-                    placed.append({"shard": slot // shard_slots, "slot": slot, "sequence": number, "at": at, "tokens": run["tokens"][2 * start : 2 * stop], "ids": ids})
-                    start = stop
-            yield pa.RecordBatch.from_pylist(placed, pieces)
-
-    id_kind = _id_kind(docs)
-    ids_type = pa.list_(_ARROW_IDS[id_kind])
-    pieces = pa.schema([("shard", pa.int32()), ("slot", pa.int64()), ("sequence", pa.int64()), ("at", pa.int32()), ("tokens", pa.binary()), ("ids", ids_type)])
+            numbers = [begins[part] + n for part, n in zip(batch.column("part").to_pylist(), batch.column("n").to_pylist())]
+            slots = np.array([slot_of(number, total, key) for number in numbers], np.int64)
+            placed = [pa.array(slots // shard_slots, pa.int32()), pa.array(slots), pa.array(numbers, pa.int64())]
+            yield pa.RecordBatch.from_arrays([*placed, batch.column("tokens"), batch.column("doc_ids")], ["shard", "slot", "sequence", "tokens", "doc_ids"])
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
-        shard, out, draft, last = None, None, "", None
+        codec, shard, out, draft = _codec(), None, None, ""
 
         def finish() -> None:
             if out:
-                out.write(end * (-(out.tell() // 2) % length))
                 out.close()
                 store.move(draft, f"{root}/shard-{shard:06d}.bin")  # a repeated task replaces the file whole
 
         for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
-                if row["slot"] // shard_slots != shard:
+            slots = batch.column("slot").to_numpy()
+            for slot, tokens in zip(slots.tolist(), batch.column("tokens")):
+                if slot // shard_slots != shard:
                     finish()
-                    shard = row["slot"] // shard_slots
+                    shard = slot // shard_slots
                     draft = f"{root}/.shard-{shard:06d}-{uuid.uuid4().hex}"
                     out = store.open_output_stream(draft)
-                offset = row["slot"] % shard_slots * length * 2
-                if last != row["slot"]:
-                    out.write(end * ((offset - out.tell()) // 2))  # only after the unfilled last sequence
-                last = row["slot"]
-                out.write(row["tokens"])
-                rows.append({"slot": row["slot"], "shard": shard, "byte_offset": offset, "sequence": row["sequence"], "ids": row["ids"]})
-            yield pa.RecordBatch.from_pylist(rows, manifest)
+                out.write(codec.decompress(tokens.as_buffer(), 2 * length))
+            written = [batch.column("slot"), pa.array(slots // shard_slots), pa.array(slots % shard_slots * length * 2)]
+            yield pa.RecordBatch.from_arrays([*written, batch.column("sequence"), batch.column("doc_ids")], ["slot", "shard", "byte_offset", "sequence", "doc_ids"])
         finish()
 
-    manifest = pa.schema([("slot", pa.int64()), ("shard", pa.int64()), ("byte_offset", pa.int64()), ("sequence", pa.int64()), ("ids", ids_type)])
-    placed = stored.mapInArrow(place, f"shard int, slot long, sequence long, at int, tokens binary, ids array<{id_kind}>")
-    # Shards are ranges of slots, so the range of every piece is known without sampling.
-    ranged = placed.repartitionById(max(1, -(-total // shard_slots)), F.col("shard")).sortWithinPartitions("slot", "at").drop("shard")
-    written = ranged.mapInArrow(write, f"slot long, shard long, byte_offset long, sequence long, ids array<{id_kind}>").checkpoint()
-    # Most sequences came in two pieces.
-    return written.groupBy("slot", "shard", "byte_offset", "sequence").agg(F.array_distinct(F.flatten(F.collect_list("ids"))).alias("doc_ids"))
+    id_kind = _id_kind(docs)
+    placed = stored.mapInArrow(place, f"shard int, slot long, sequence long, tokens binary, doc_ids array<{id_kind}>")
+    # Shards are ranges of slots, so the range of every sequence is known without sampling.
+    ranged = placed.repartitionById(max(1, -(-total // shard_slots)), F.col("shard")).sortWithinPartitions("slot").drop("shard")
+    return ranged.mapInArrow(write, f"slot long, shard long, byte_offset long, sequence long, doc_ids array<{id_kind}>").checkpoint()
 
 
 def read_slots(folder: str, first: int, count: int, length: int = 2048, shard_slots: int = 8192) -> np.ndarray:
