@@ -31,6 +31,7 @@ from listenlake.session import work_dir
 
 # How the vocabulary's public tokenizer splits text before merging bytes.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LEVEL = 6
 _ARROW_IDS = {"string": pa.string(), "bigint": pa.int64()}
 
 
@@ -69,11 +70,12 @@ def slot_of(number: int, total: int, key: str) -> int:
 
 
 def _codec() -> pa.Codec:
-    return pa.Codec("zstd", compression_level=6)
+    """Compresses each sequence by itself while it moves to its shard."""
+    return pa.Codec("zstd", compression_level=_LEVEL)
 
 
 def _store_sequences(docs: DataFrame, encoding: tiktoken.Encoding, length: int) -> DataFrame:
-    """Tokenise all documents once and store their sequences, each compressed by itself.
+    """Tokenise all documents once and store their sequences.
 
     part and n place a sequence in its input partition; doc_ids are the documents with tokens in it.
     """
@@ -83,12 +85,12 @@ def _store_sequences(docs: DataFrame, encoding: tiktoken.Encoding, length: int)
     columns = pa.schema([("part", pa.int32()), ("n", pa.int64()), ("tokens", pa.binary()), ("doc_ids", pa.list_(_ARROW_IDS[id_kind]))])
 
     def tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, codec, part = shared.value, _codec(), TaskContext.get().partitionId()
+        encoding, part = shared.value, TaskContext.get().partitionId()
         end = np.uint16(encoding.n_vocab).tobytes()
         held, inside, size, n = [], {}, 0, 0
 
         def sequence() -> dict:
-            return {"part": part, "n": n, "tokens": codec.compress(b"".join(held), asbytes=True), "doc_ids": list(inside)}
+            return {"part": part, "n": n, "tokens": b"".join(held), "doc_ids": list(inside)}
 
         for batch in batches:
             ready = []
@@ -110,7 +112,7 @@ def _store_sequences(docs: DataFrame, encoding: tiktoken.Encoding, length: int)
 
     path = work_dir(spark, "sequences")
     stored = docs.select("doc_id", "text").mapInArrow(tokenise, f"part int, n long, tokens binary, doc_ids array<{id_kind}>")
-    stored.write.parquet(path, compression="zstd")
+    stored.write.option("parquet.compression.codec.zstd.level", _LEVEL).parquet(path, compression="zstd")
     return spark.read.parquet(path)
 
 
@@ -129,11 +131,13 @@ def write_training_order(docs: DataFrame, folder: str, key: str = "0", length: i
         total += row["count"]
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec()
         for batch in batches:
             numbers = [begins[part] + n for part, n in zip(batch.column("part").to_pylist(), batch.column("n").to_pylist())]
             slots = np.array([slot_of(number, total, key) for number in numbers], np.int64)
             placed = [pa.array(slots // shard_slots, pa.int32()), pa.array(slots), pa.array(numbers, pa.int64())]
-            yield pa.RecordBatch.from_arrays([*placed, batch.column("tokens"), batch.column("doc_ids")], ["shard", "slot", "sequence", "tokens", "doc_ids"])
+            tokens = pa.array([codec.compress(tokens.as_buffer(), asbytes=True) for tokens in batch.column("tokens")], pa.binary())
+            yield pa.RecordBatch.from_arrays([*placed, tokens, batch.column("doc_ids")], ["shard", "slot", "sequence", "tokens", "doc_ids"])
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
