@@ -15,20 +15,20 @@ from pyspark.sql.types import ArrayType
 from listenlake.schema import EVENT_SCHEMA
 
 # A Spark timestamp counts microseconds in 64 bits; times it cannot hold read as NULL.
-_MAX_MS = (2**63 - 1) // 1_000_000 * 1000
-_MIN_MS = -_MAX_MS
+MAX_MS = (2**63 - 1) // 1_000_000 * 1000
+MIN_MS = -MAX_MS
 
 # Text forms accepted as a time.
-_MILLIS = r"^[0-9]{13}\z"
-_SECONDS = r"^[0-9]{9,10}\z"
-_COMPACT_DATETIME = r"^[0-9]{14}\z"
-_COMPACT_DATE = r"^[0-9]{8}\z"
-_ISO_DATETIME = (
+MILLIS = r"^[0-9]{13}\z"
+SECONDS = r"^[0-9]{9,10}\z"
+COMPACT_DATETIME = r"^[0-9]{14}\z"
+COMPACT_DATE = r"^[0-9]{8}\z"
+ISO_DATETIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?"
     r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?\z"
 )
-_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
-_MINUTES_ONLY = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})(Z|[+-])"
+ZONE_SUFFIX = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
+MINUTES_ONLY = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})(Z|[+-])"
 
 
 def _col(c: Column | str) -> Column:
@@ -64,7 +64,7 @@ def event_id(user: Column | str, ts: Column | str, session: Column | str) -> Col
 
 
 def _epoch_millis_to_seconds(ms: Column) -> Column:
-    in_range = ms.between(F.lit(_MIN_MS), F.lit(_MAX_MS))
+    in_range = ms.between(F.lit(MIN_MS), F.lit(MAX_MS))
     return F.when(in_range, F.timestamp_seconds(F.floor(ms / F.lit(1000))))
 
 
@@ -87,15 +87,15 @@ def parse_time(text: Column | str) -> Column:
     string and any other text, such as a date alone, give NULL.
     """
     c = _col(text)
-    zoned = F.when(c.rlike(_ZONE_SUFFIX), c).otherwise(F.concat(c, F.lit("Z")))
+    zoned = F.when(c.rlike(ZONE_SUFFIX), c).otherwise(F.concat(c, F.lit("Z")))
     # Spark's cast needs seconds, and a dot before the fraction.
-    iso = F.regexp_replace(F.regexp_replace(zoned, _MINUTES_ONLY, "$1:00$2"), ",", ".")
+    iso = F.regexp_replace(F.regexp_replace(zoned, MINUTES_ONLY, "$1:00$2"), ",", ".")
     parsed = (
-        F.when(c.rlike(_MILLIS), _epoch_millis_to_seconds(c.try_cast("bigint")))
-        .when(c.rlike(_SECONDS), F.timestamp_seconds(c.try_cast("bigint")))
-        .when(c.rlike(_COMPACT_DATETIME), F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit("yyyyMMddHHmmssX")))
-        .when(c.rlike(_COMPACT_DATE), F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit("yyyyMMddX")))
-        .when(c.rlike(_ISO_DATETIME), iso.try_cast("timestamp"))
+        F.when(c.rlike(MILLIS), _epoch_millis_to_seconds(c.try_cast("bigint")))
+        .when(c.rlike(SECONDS), F.timestamp_seconds(c.try_cast("bigint")))
+        .when(c.rlike(COMPACT_DATETIME), F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit("yyyyMMddHHmmssX")))
+        .when(c.rlike(COMPACT_DATE), F.try_to_timestamp(F.concat(c, F.lit("Z")), F.lit("yyyyMMddX")))
+        .when(c.rlike(ISO_DATETIME), iso.try_cast("timestamp"))
     )
     return F.date_trunc("second", parsed)
 

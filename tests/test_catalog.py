@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from listenlake.operators import reports
+from listenlake.operators import reports, staging
 from listenlake.plans import batch, jobs
 from listenlake.sources import catalog
 from listenlake.sources.lake import write_recommendations
@@ -30,16 +30,32 @@ def test_refresh_sees_appended_files_and_drop_keeps_them(spark, data_root, scrat
     catalog.register_tables(spark, "cat_live", lake, f"{data_dir}/stored_recommendations.parquet", f"{scratch}/db")
     catalog.refresh_catalog(spark, "cat_live")
     before = spark.table("cat_live.events").count()
-    listens_before = reports.overview(spark.table("fct_listens")).first().total_listens
+    listens_before = reports.overview(spark.newSession().table("cat_live.fct_listens")).first().total_listens
     events.write.mode("append").parquet(lake)
     catalog.refresh_catalog(spark, "cat_live")
-    after = reports.overview(spark.table("fct_listens")).first().total_listens
+    after = reports.overview(spark.newSession().table("cat_live.fct_listens")).first().total_listens
     assert spark.table("cat_live.events").count() == before + events.count()
     assert after == spark.read.parquet(lake).where("page = 'NextSong'").count() > listens_before
     catalog.register_tables(spark, "cat_live", lake, f"{data_dir}/stored_recommendations.parquet")
     assert spark.table("cat_live.events").count() == before + events.count()
 
 
+def test_stored_views_give_other_sessions_the_staging_rows(spark, data_root, scratch):
+    data_dir = f"{data_root}/sf0.001"
+    times = [None, "", "NaN", "1772452800123", "1772452800", "20260302120000", "20260302", "2026-03-02", "2026-03-02T12:00Z",
+             "2026-03-02 12:00:00,5+0100", "2026-03-02T12:00:00", "1772452800123\n", "9223372036854775807", "99999999999999"]
+    odd = spark.createDataFrame([(time, time, "NextSong") for time in times], "ts string, registration string, page string")
+    events = jobs.lake_scan(spark, data_dir).unionByName(odd, allowMissingColumns=True)
+    events.write.parquet(f"{scratch}/lake")
+    catalog.register_tables(spark, "cat_views", f"{scratch}/lake", f"{data_dir}/stored_recommendations.parquet", f"{scratch}/db")
+    catalog.refresh_catalog(spark, "cat_views")
+    for name, expected in (("stg_events", staging.stg_events(events)), ("fct_listens", staging.fct_listens(events))):
+        stored = spark.newSession().table(f"cat_views.{name}")
+        assert stored.columns == expected.columns
+        rows = lambda frame: sorted(map(str, frame.selectExpr("to_json(struct(*)) AS row").collect()))
+        assert rows(stored) == rows(expected)
+
+
 def test_refresh_marts_overwrites(spark, data_root, scratch):
     data_dir = f"{data_root}/sf0.001"
     first = {tuple(r) for r in batch.refresh_marts(spark, data_dir, "marts_twice", scratch).collect()}
