@@ -107,8 +107,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary | None = None, listed_words:
         parts, known = shared.value
         pieces = Vocabulary(*parts)
         trie = Trie(pieces)
-        spelled = {piece: np.int32(i).tobytes() for piece, (_, i) in pieces.pieces.items()}
-        byte_ids = [np.int32(i).tobytes() for i in pieces.byte_ids]
+        spelled, byte_ids = _id_bytes(pieces)
         for batch in batches:
             texts = batch.column("text").to_pylist()
             rare = set()
@@ -124,6 +123,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary | None = None, listed_words:
     return docs.select("doc_id", "text").mapInArrow(look_up, f"doc_id {kind}, ids array<int>")
 
 
+def _id_bytes(vocabulary: Vocabulary) -> tuple[dict[str, bytes], list[bytes]]:
+    """The ids of all pieces and of the 256 byte pieces, as they lie in an Arrow array."""
+    pieces = {piece: np.int32(i).tobytes() for piece, (_, i) in vocabulary.pieces.items()}
+    return pieces, [np.int32(i).tobytes() for i in vocabulary.byte_ids]
+
+
 def _ids(spelled: dict[str, bytes], byte_ids: list[bytes], word: str, starts: list[int]) -> bytes:
     found, end = [], len(word)
     while end:

@@ -127,7 +127,7 @@ def test_table_and_trie_encode_words_alike(spark):
     vocabulary = read_vocabulary()
     listed = {row.word: list(row.ids) for row in piece_encoding.encode_words(spark.createDataFrame([(word,) for word in words], "word string"), vocabulary).collect()}
     for word, starts, _ in token_counts.Trie(vocabulary).walk(sorted(words)):
-        assert piece_encoding._ids(vocabulary, word, starts) == b"".join(i.to_bytes(4, "little") for i in listed[word])
+        assert piece_encoding._ids(*piece_encoding._id_bytes(vocabulary), word, starts) == b"".join(i.to_bytes(4, "little") for i in listed[word])
 
 
 def test_languages_are_told_apart_on_held_out_texts(spark):
