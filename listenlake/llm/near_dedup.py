@@ -9,10 +9,13 @@ later than all registers, which for long documents is at once.
 
 Registers are grouped into bands, and documents that share a band are
 candidates.  A band's bucket may hold any number of documents, so its members
-are not paired with each other but with a few leaders, drawn anew for each
-band; similar documents share several bands.  Each candidate pair is checked by
-the exact Jaccard similarity of its shingle sets, and the links found are joined
-into groups.  Documents with equal shingle sets are merged before all that.
+are first paired with a few leaders, drawn anew for each band, which joins most
+near copies into groups.  Members of a bucket that are then still in different
+groups are paired by a prefix-filtered join: similar sets have one of their
+rarest shingles in common, however much of a template all of them share.  Each
+candidate pair is checked by the exact Jaccard similarity of its shingle sets,
+and the links found are joined into groups.  Documents with equal shingle sets
+are merged before all that.
 """
 
 from __future__ import annotations
@@ -32,6 +35,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 25, 5  # a pair of similarity 0.8 shares a band with probability 0.9999
 _BLOCK_BYTES = 4_000_000
+_SETS_AT_ONCE = 1000
+_COUNT_SLOTS = 2**20
+_ROUNDING = 1e-6
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_VALUES = np.random.default_rng(5).integers(1, 2**63, 256, np.uint64)
 
@@ -136,23 +142,91 @@ def _shingle_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             start += len(block)
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs a < b of nodes: every member of a bucket with up to four leaders of it."""
-    members = texts.select("node", F.explode("bands").alias("band"))
+def _leaders(members: DataFrame) -> DataFrame:
+    """size and up to four leaders of every bucket of two or more nodes."""
     # The order of nodes differs from band to band, and so do the first and last in it.
     orders = [F.xxhash64("band"), F.xxhash64("band", F.lit(1))]
     ends = [pick(F.col("node").bitwiseXOR(order)).bitwiseXOR(order) for order in orders for pick in (F.min, F.max)]
     leaders = members.groupBy("band").agg(F.count(F.lit(1)).alias("size"), *(end.alias(f"leader{i}") for i, end in enumerate(ends))).where("size > 1")
-    leaders = leaders.select("band", F.array_distinct(F.array(*(f"leader{i}" for i in range(4)))).alias("leaders")).checkpoint()
+    return leaders.select("band", "size", F.array_distinct(F.array(*(f"leader{i}" for i in range(4)))).alias("leaders"))
+
+
+def _led(members: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Pairs a < b of nodes: every member of a bucket with each leader of it."""
     paired = members.join(leaders, "band").select("node", F.explode("leaders").alias("leader")).where("node != leader")
     return paired.select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
 
 
-def _links(docs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    pairs = _candidates(texts).checkpoint()
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(texts.select("node", F.col("doc_id").alias("id")), "node")
-    found = docs.join(needed, F.col("doc_id").eqNullSafe(F.col("id"))).select("node", "text").mapInArrow(_shingle_sets, "node long, shingles array<long>")
-    sets = found.dropDuplicates(["node"]).checkpoint()
+def _unsettled(members: DataFrame, leaders: DataFrame, labels: DataFrame) -> DataFrame:
+    """node and label of the nodes that share a bucket with one they were neither compared nor grouped with."""
+    followers = members.join(leaders.where(F.col("size") > F.size("leaders") + 1), "band").where(~F.array_contains("leaders", F.col("node")))
+    followers = followers.join(labels, "node", "left").select("band", "node", F.coalesce("label", "node").alias("label")).checkpoint()
+    mixed = followers.groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")
+    return followers.join(mixed, "band", "left_semi").select("node", "label").distinct().checkpoint()
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes % np.uint64(_COUNT_SLOTS)).astype(np.int64)
+
+
+def _flat(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Parts of the batches, with the sizes and the joined hashes of their shingle sets."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _SETS_AT_ONCE):
+            part = batch.slice(start, _SETS_AT_ONCE)
+            column = part.column("shingles")
+            yield part, column.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64), column.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+
+
+def _count_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    uses = np.zeros(_COUNT_SLOTS, np.int64)
+    for _, _, hashes in _flat(batches):
+        uses += np.bincount(_slots(hashes), minlength=_COUNT_SLOTS)
+    used = np.flatnonzero(uses)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(uses[used])], ["slot", "n"])
+
+
+def _rarest(sets: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles of each set, as many as two similar sets need to have one in common.
+
+    ``rest`` counts the shingles from this one on; the smaller set of a pair needs only its ``few`` rarest.
+    Any one order of all shingles gives the same pairs, so rough counts of bounded size will do.
+    """
+    counted = sets.select("shingles").mapInArrow(_count_slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    uses = np.zeros(_COUNT_SLOTS, np.int64)
+    uses[counted.column("slot").to_numpy()] = counted.column("n").to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(uses)
+
+    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, sizes, hashes in _flat(batches):
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            hashes = hashes[np.lexsort((hashes, shared.value[_slots(hashes)], owner))]
+            place = np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
+            many = np.floor(sizes * (1 - similarity) + _ROUNDING) + 1
+            few = np.floor(sizes * (1 - similarity) / (1 + similarity) + _ROUNDING) + 1
+            at = np.flatnonzero(place < many[owner])
+            owner, place = owner[at], place[at]
+            columns = [part.column("node").take(pa.array(owner)), part.column("label").take(pa.array(owner)), pa.array(sizes[owner]), pa.array(hashes[at].view(np.int64)), pa.array(sizes[owner] - place), pa.array(place < few[owner])]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "label", "n", "shingle", "rest", "few"])
+
+    return sets.select("node", "label", "shingles").mapInArrow(pick, "node long, label long, n long, shingle long, rest long, few boolean")
+
+
+def _across(sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs a < b of differently labelled nodes, among them all that are similar, from columns node, label and shingles."""
+    rarest = _rarest(sets, similarity).checkpoint()
+    mixed = rarest.groupBy("shingle").agg(F.min("label").alias("least"), F.max("label").alias("most")).where("least != most")
+    rarest = rarest.join(mixed, "shingle", "left_semi").checkpoint()
+    # Meeting the other labels first spares pairing the members of a large group with one another.
+    smaller = rarest.where("few").select("shingle", F.col("label").alias("other"), F.col("node").alias("node2"), F.col("n").alias("n2"), F.col("rest").alias("rest2"))
+    met = rarest.join(smaller.select("shingle", "other").distinct(), "shingle").where("label != other").join(smaller, ["shingle", "other"])
+    ordered = F.struct("n2", "node2") < F.struct("n", "node")
+    enough = F.least("rest", "rest2") >= (F.col("n") + F.col("n2")) * (similarity / (1 + similarity)) - _ROUNDING
+    return met.where(ordered & enough).select(F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b")).distinct()
+
+
+def _alike(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose shingle sets are similar."""
     left, right = (sets.select(F.col("node").alias(end), F.col("shingles").alias(f"of_{end}")) for end in "ab")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     # Sizes alone rule out pairs whose shorter set is too small.
@@ -160,6 +234,22 @@ def _links(docs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(alike).where(shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
+def _labels(docs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """node and label of the nodes that are similar to others, as ``components`` gives them."""
+    members = texts.select("node", F.explode("bands").alias("band"))
+    leaders = _leaders(members).checkpoint()
+    pairs = _led(members, leaders).checkpoint()
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(texts.select("node", F.col("doc_id").alias("id")), "node")
+    found = docs.join(needed, F.col("doc_id").eqNullSafe(F.col("id"))).select("node", "text").mapInArrow(_shingle_sets, "node long, shingles array<long>")
+    sets = found.dropDuplicates(["node"]).checkpoint()
+    labels = components(_alike(pairs, sets, similarity))
+    unsettled = _unsettled(members, leaders, labels)
+    if unsettled.isEmpty():
+        return labels
+    more = _alike(_across(sets.join(unsettled, "node"), similarity), sets, similarity)
+    return components(labels.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(more))
+
+
 def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """doc_id, class_id (smallest doc_id of its group), class_size and kept, one row per document.
 
@@ -175,7 +265,7 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     same = ["n", "sum1", "sum2"]
     texts = worded.groupBy(*same).agg(F.min("row").alias("node")).checkpoint()
     firsts = worded.join(texts.select("node"), worded["row"] == F.col("node"), "left_semi").select(F.col("row").alias("node"), "doc_id", "bands")
-    labels = components(_links(docs, firsts, similarity))
+    labels = _labels(docs, firsts, similarity)
     labelled = texts.join(labels, "node", "left").select(*same, F.coalesce("label", "node").alias("label")).checkpoint()
     rows = sketches.select("doc_id", "row", *same).join(labelled, same, "left").withColumn("label", F.coalesce("label", "row")).checkpoint()
     classes = rows.groupBy("label").agg(F.min(F.struct("doc_id", "row")).alias("best"), F.count(F.lit(1)).alias("class_size")).checkpoint()

@@ -69,6 +69,14 @@ def test_near_groups_match_all_pairs(docs):
     assert near_dedup.near_groups(docs.limit(0)).count() == 0
 
 
+def test_near_copies_within_a_template_are_all_found(spark):
+    # Pairs are 0.802 alike, and documents of different pairs 0.75.
+    run = lambda name, n: " ".join(f"{name}x{i}" for i in range(n))
+    rows = [(2 * pair + half, f"{run('t', 604)} {run(f'p{pair}', 19)} {run(f'q{pair}h{half}', 77)}") for pair in range(150) for half in range(2)]
+    groups = near_dedup.near_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all((row.class_id, row.class_size) == (row.doc_id // 2 * 2, 2) for row in groups)
+
+
 def test_registers_estimate_similarity():
     words = [str(n).encode() for n in range(1200)]
     owner, hashes, counts = near_dedup.shingles([words[:1000], words[200:]])
