@@ -1,11 +1,12 @@
-"""Near-duplicate documents by ProbMinHash over weighted word shingles.
+"""Near-duplicate documents by ProbMinHash over word shingles.
 
-A document is its set of five-word shingles, each weighted by how often it
-occurs.  Every shingle fires at the times of a Poisson process whose rate is its
-weight, each time at a random register, and a register keeps the shingle that
-reached it first; two documents agree in a register with a probability equal to
-their probability Jaccard similarity.  A shingle stops once its next time is
-later than all registers, which for long documents is at once.
+A document is its set of five-word shingles.  Every shingle fires at the times of
+a Poisson process whose rate is its weight, each time at a random register, and a
+register keeps the shingle that reached it first; two documents agree in a
+register with a probability equal to their probability Jaccard similarity.  All
+weights are one here, however often a shingle occurs, so that registers estimate
+the similarity of the sets, by which pairs are judged.  A shingle stops once its
+next time is later than all registers, which for long documents is at once.
 
 Registers are grouped into bands, and documents that share a band are
 candidates.  A band's bucket may hold any number of documents, so its members
@@ -116,8 +117,8 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         start = 0
         for block in _blocks(utf8(batch.column("text"))):
-            owner, hashes, counts = shingles(block)
-            found = signatures(owner, hashes, 1 + np.log(counts), len(block)).reshape(len(block), BANDS, BAND_REGISTERS)
+            owner, hashes, _ = shingles(block)
+            found = signatures(owner, hashes, np.ones(len(hashes)), len(block)).reshape(len(block), BANDS, BAND_REGISTERS)
             place = np.arange(1, BANDS + 1, dtype=np.uint64)
             bands = np.zeros((len(block), BANDS), np.uint64) + place
             for register in range(BAND_REGISTERS):

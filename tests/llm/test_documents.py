@@ -77,6 +77,14 @@ def test_near_copies_within_a_template_are_all_found(spark):
     assert all((row.class_id, row.class_size) == (row.doc_id // 2 * 2, 2) for row in groups)
 
 
+def test_repeated_lines_do_not_hide_near_copies(spark):
+    # One text of each pair adds a block of a fifth of its shingles, many times over.
+    run = lambda name, n: " ".join(f"{name}x{i}" for i in range(n))
+    rows = [(2 * pair + longer, f"{run(f'p{pair}', 1000)} {(run(f'q{pair}', 200) + ' ') * 100 * longer}") for pair in range(20) for longer in range(2)]
+    groups = near_dedup.near_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all((row.class_id, row.class_size) == (row.doc_id // 2 * 2, 2) for row in groups)
+
+
 def test_registers_estimate_similarity():
     words = [str(n).encode() for n in range(1200)]
     owner, hashes, counts = near_dedup.shingles([words[:1000], words[200:]])
