@@ -128,8 +128,8 @@ def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.add.at(sums[1], owner, _mix(hashes))
             sizes = np.bincount(owner, minlength=len(block))
             lists = pa.ListArray.from_arrays(np.arange(0, BANDS * len(block) + 1, BANDS, np.int32), bands.view(np.int64).ravel())
-            ids = batch.column("doc_id").slice(start, len(block))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(sizes), *(pa.array(x.view(np.int64)) for x in sums), lists], ["doc_id", "n", "sum1", "sum2", "bands"])
+            ids, digests = (batch.column(name).slice(start, len(block)) for name in ("doc_id", "digest"))
+            yield pa.RecordBatch.from_arrays([ids, digests, pa.array(sizes), *(pa.array(x.view(np.int64)) for x in sums), lists], ["doc_id", "digest", "n", "sum1", "sum2", "bands"])
             start += len(block)
 
 
@@ -240,8 +240,9 @@ def _labels(docs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     members = texts.select("node", F.explode("bands").alias("band"))
     leaders = _leaders(members).checkpoint()
     pairs = _led(members, leaders).checkpoint()
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(texts.select("node", F.col("doc_id").alias("id")), "node")
-    found = docs.join(needed, F.col("doc_id").eqNullSafe(F.col("id"))).select("node", "text").mapInArrow(_shingle_sets, "node long, shingles array<long>")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(texts.select("node", F.col("doc_id").alias("id"), F.col("digest").alias("text_digest")), "node")
+    # An id may be missing or repeated, so it takes the digest to find a node's own text.
+    found = docs.join(needed, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("text_digest"))).select("node", "text").mapInArrow(_shingle_sets, "node long, shingles array<long>")
     sets = found.dropDuplicates(["node"]).checkpoint()
     labels = components(_alike(pairs, sets, similarity))
     unsettled = _unsettled(members, leaders, labels)
@@ -259,13 +260,13 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     words are never alike.  Of rows repeated with one doc_id and text, one is kept.
     """
     checkpoint_root(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    sketches = docs.mapInArrow(_sketch, f"doc_id {kind}, n long, sum1 long, sum2 long, bands array<long>").withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    sketches = docs.mapInArrow(_sketch, f"doc_id {kind}, digest long, n long, sum1 long, sum2 long, bands array<long>").withColumn("row", F.monotonically_increasing_id()).checkpoint()
     worded = sketches.where("n > 0")
     same = ["n", "sum1", "sum2"]
     texts = worded.groupBy(*same).agg(F.min("row").alias("node")).checkpoint()
-    firsts = worded.join(texts.select("node"), worded["row"] == F.col("node"), "left_semi").select(F.col("row").alias("node"), "doc_id", "bands")
+    firsts = worded.join(texts.select("node"), worded["row"] == F.col("node"), "left_semi").select(F.col("row").alias("node"), "doc_id", "digest", "bands")
     labels = _labels(docs, firsts, similarity)
     labelled = texts.join(labels, "node", "left").select(*same, F.coalesce("label", "node").alias("label")).checkpoint()
     rows = sketches.select("doc_id", "row", *same).join(labelled, same, "left").withColumn("label", F.coalesce("label", "row")).checkpoint()

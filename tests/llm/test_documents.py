@@ -85,6 +85,15 @@ def test_repeated_lines_do_not_hide_near_copies(spark):
     assert all((row.class_id, row.class_size) == (row.doc_id // 2 * 2, 2) for row in groups)
 
 
+def test_near_copies_without_or_with_repeated_ids_are_compared_by_their_own_texts(spark):
+    run = lambda name, n: " ".join(f"{name}x{i}" for i in range(n))
+    copies = [run(name, 200) + end for name in "abcd" for end in ("", " more")]
+    others = [f"{run(name, 165)} {run(name + end, 35)}" for name in "efgh" for end in "yz"]  # 0.7 alike
+    for doc_id in (None, 7):
+        groups = near_dedup.near_groups(spark.createDataFrame([(doc_id, text) for text in copies + others], "doc_id long, text string")).collect()
+        assert sorted(row.class_size for row in groups) == [1] * 8 + [2] * 8
+
+
 def test_registers_estimate_similarity():
     words = [str(n).encode() for n in range(1200)]
     owner, hashes, counts = near_dedup.shingles([words[:1000], words[200:]])
