@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenlake.llm.decontaminate import find_benchmark
 from listenlake.llm.exact_dedup import exact_groups
-from listenlake.llm.language_id import UNKNOWN_LANGUAGE, label_languages
+from listenlake.llm.language_id import UNKNOWN_LANGUAGE, held_out, identify, learn
 from listenlake.llm.near_dedup import near_groups
 from listenlake.llm.piece_encoding import encode
+from listenlake.llm.vocabulary import read_vocabulary
 from listenlake.session import table_path, work_dir
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -24,40 +25,51 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 LEAST_CERTAIN = 0.5
 
 
+def _key() -> Column:
+    """What tells documents apart: ids may be missing or repeated, so a digest of the text goes with them."""
+    return F.struct("doc_id", F.xxhash64("text").alias("digest"))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with their key in place of doc_id, to be judged by it."""
+    return docs.withColumn("doc_id", _key())
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents whose doc_id is not among the dropped; NULL ids match one another."""
-    ids = dropped.select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti")
+    """Documents whose key is not among the doc_id of the dropped."""
+    keys = dropped.select(F.col("doc_id").alias("dropped_key")).distinct()
+    return docs.join(keys, _key() == F.col("dropped_key"), "left_anti")
 
 
 def _one_of_each(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Documents that a deduplication keeps; if ids repeat, rows of a kept id stay once per text."""
+    """Documents that a deduplication of keyed documents keeps; of rows repeated with one id and text, one."""
     repeated = verdicts.groupBy("doc_id").count().where("count > 1").limit(1).count() > 0
     if not repeated:
         return _without(docs, verdicts.where("not kept"))
-    kept = verdicts.where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = verdicts.where("kept").select(F.col("doc_id").alias("kept_key")).distinct()
+    return docs.join(kept, _key() == F.col("kept_key"), "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without a letter and texts that fit no learned language better than the others."""
-    judged = label_languages(docs)
+    vocabulary = read_vocabulary()
+    judged = identify(_keyed(docs), *learn(docs.where(~held_out()), vocabulary), vocabulary)
     return _without(docs, judged.where((F.col("lang_pred") == UNKNOWN_LANGUAGE) | (F.col("score") < LEAST_CERTAIN)))
 
 
 def one_per_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return _one_of_each(docs, exact_groups(docs))
+    return _one_of_each(docs, exact_groups(_keyed(docs)))
 
 
 def one_per_near_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return _one_of_each(docs, near_groups(docs))
+    return _one_of_each(docs, near_groups(_keyed(docs)))
 
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that repeat a passage of the benchmark."""
-    found = find_benchmark(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
+    found = find_benchmark(_keyed(docs), spark.read.parquet(table_path(data_dir, "benchmark")))
     return _without(docs, found.where(F.size("spans") > 0))
 
 
