@@ -68,8 +68,8 @@ def one_per_near_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that repeat a passage of the benchmark."""
-    found = find_benchmark(_keyed(docs), spark.read.parquet(table_path(data_dir, "benchmark")))
+    """Drop documents that repeat ten words in a row of the benchmark; shorter items are common phrases."""
+    found = find_benchmark(_keyed(docs), spark.read.parquet(table_path(data_dir, "benchmark")), short_items=False)
     return _without(docs, found.where(F.size("spans") > 0))
 
 

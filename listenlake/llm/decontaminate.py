@@ -27,9 +27,9 @@ _HITS = "n_words long, spans array<struct<start:int,end:int>>, items array<strin
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
-def _windows(text: str | None, size: int) -> Iterator[list[bytes]]:
+def _windows(text: str | None, size: int, short_items: bool) -> Iterator[list[bytes]]:
     found = words((text or "").encode())
-    if found:
+    if found and (short_items or len(found) >= size):
         for start in range(max(1, len(found) - size + 1)):
             yield found[start : start + size]
 
@@ -49,11 +49,11 @@ def _word_counts(docs: DataFrame, vocabulary: set[bytes]) -> dict[bytes, int]:
     return {bytes(row.word): row.n for row in counts.collect()}  # at most the words of one benchmark block
 
 
-def _index(items: list[Row], docs: DataFrame, size: int) -> tuple[dict, dict]:
+def _index(items: list[Row], docs: DataFrame, size: int, short_items: bool) -> tuple[dict, dict]:
     """Shapes (place of the rarest word, length) by rarest word, and item ids by window."""
     owners: dict[bytes, set[str | None]] = defaultdict(set)
     for item in items:
-        for window in _windows(item.text, size):
+        for window in _windows(item.text, size, short_items):
             owners[b" ".join(window)].add(item.item_id)
     counts = _word_counts(docs, {word for window in owners for word in window.split()})
     shapes: dict[bytes, set[tuple[int, int]]] = defaultdict(set)
@@ -79,8 +79,8 @@ def _find(found: list[bytes], shapes: dict, owners: dict) -> tuple[list[dict], s
     return spans, items
 
 
-def _probe(docs: DataFrame, items: list[Row], size: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(_index(items, docs, size))
+def _probe(docs: DataFrame, items: list[Row], size: int, short_items: bool) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(_index(items, docs, size, short_items))
 
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shapes, owners = shared.value
@@ -102,18 +102,19 @@ def _probe(docs: DataFrame, items: list[Row], size: int) -> DataFrame:
     return keyed.mapInArrow(probe, f"doc_id {kind}, digest long, {_HITS}")
 
 
-def find_benchmark(docs: DataFrame, benchmark: DataFrame, size: int = 10, block_bytes: int = 16_000_000) -> DataFrame:
+def find_benchmark(docs: DataFrame, benchmark: DataFrame, size: int = 10, block_bytes: int = 16_000_000, short_items: bool = True) -> DataFrame:
     """One row per document: doc_id, n_words, merged hit ``spans`` (word positions) and sorted ``items`` ids.
 
     NULL or empty texts have no words and no hits.  Repeated documents give
     repeated rows.  Items without words never hit; items without an id mark
     their words but are not listed.  An empty benchmark leaves every document clean.
+    Items of fewer than ``size`` words are found as a whole, or not at all without ``short_items``.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text is not null")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-total // block_bytes) or 1
     block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    passes = [_probe(docs, items.where(block_of == block).collect(), size) for block in range(blocks)]
+    passes = [_probe(docs, items.where(block_of == block).collect(), size, short_items) for block in range(blocks)]
     hits = passes[0]
     if blocks > 1:
         for more in passes[1:]:

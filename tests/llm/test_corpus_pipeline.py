@@ -25,3 +25,9 @@ def test_rows_that_share_an_id_are_judged_one_by_one(spark, scratch):
         assert texts(corpus_pipeline.known_language(spark, docs("the house and the garden", "123"), folder)) == ["the house and the garden"]
         assert len(texts(corpus_pipeline.one_per_text(spark, docs("a b", "ab", "c", "c"), folder))) == 2
         assert len(texts(corpus_pipeline.one_per_near_text(spark, docs(story, story + " end", "other"), folder))) == 2
+
+
+def test_short_benchmark_items_reject_no_document(spark, scratch):
+    folder = benchmark(spark, scratch, "yes", "What is it?", PASSAGE)
+    docs = spark.createDataFrame([(1, "yes, what is it", "en"), (2, f"has {PASSAGE}", "en")], SCHEMA)
+    assert texts(corpus_pipeline.no_benchmark(spark, docs, folder)) == ["yes, what is it"]
