@@ -1,9 +1,12 @@
 """Rebuild conversations from messages that quote one another.
 
 Quoted lines begin with ``>``, once per level.  Neighbouring lines of one level
-form a passage; a passage is hashed after case, blanks and line breaks are
-evened out, and joined to the first message of the conversation whose own words
-hash alike.  The latest message quoted at the first level is the one answered.
+form a passage.  Passages, their paragraphs and their lines are hashed after case,
+blanks and line breaks are evened out, so that a reply may quote a part of a
+message or answer between its parts.  Each part quoted is traced to the latest
+earlier message of the conversation with a part of its own words that hashes
+alike, and the longest part found decides for its passage.  The latest message
+quoted at the first level is the one answered.
 What remains is every message's own words, with the message it answers, the
 message its thread began with and its depth in the thread.
 """
@@ -19,8 +22,18 @@ from listenlake.session import checkpoint_root
 _MARKS = r"^((?:>[ \t]?)*)"
 
 
-def _hash(text: Column) -> Column:
-    return F.sha2(F.trim(F.regexp_replace(F.lower(text), r"\s+", " ")), 256)
+def _even(text: Column) -> Column:
+    return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
+
+
+def _sources(found: DataFrame) -> DataFrame:
+    """row, level and said (the turn quoted) of every quoted passage that repeats words of an earlier turn."""
+    cuts = F.concat(F.array("text"), F.split("text", r"\n[ \t]*\n"), F.split("text", r"\n"))
+    parts = found.where("conv_id is not null and turn is not null").select("conv_id", "turn", "row", "passage", "level", F.explode(F.array_distinct(F.transform(cuts, _even))).alias("part")).where("part != ''")
+    parts = parts.select("conv_id", "turn", "row", "passage", "level", F.length("part").alias("length"), F.sha2("part", 256).alias("hash"))
+    before = Window.partitionBy("conv_id", "hash").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    traced = parts.withColumn("said", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(before)).where("level > 0 and said is not null")
+    return traced.groupBy("row", "passage", "level").agg(F.max(F.struct("length", "said"))["said"].alias("said"))
 
 
 def passages(messages: DataFrame) -> DataFrame:
@@ -59,12 +72,9 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     """
     checkpoint_root(messages.sparkSession)
     rows = messages.select("conv_id", "turn", "role", "text").withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    found = passages(rows.select("row", "text")).join(rows.select("row", "conv_id", "turn"), "row").withColumn("hash", _hash(F.col("text"))).checkpoint()
-    own, quoted = found.where("level = 0"), found.where("level > 0")
-    # The first to say it is the original: one row per passage text, however often it is repeated.
-    originals = own.where("turn is not null").groupBy("conv_id", "hash").agg(F.min("turn").alias("said")).checkpoint()
-    linked = quoted.join(originals, ["conv_id", "hash"]).where("said < turn")
-    answers = linked.groupBy("row").agg(F.max(F.when(F.col("level") == 1, F.col("said"))).alias("reply_to"), F.count(F.lit(1)).alias("n_quotes"))
+    found = passages(rows.select("row", "text")).join(rows.select("row", "conv_id", "turn"), "row").checkpoint()
+    own = found.where("level = 0")
+    answers = _sources(found).groupBy("row").agg(F.max(F.when(F.col("level") == 1, F.col("said"))).alias("reply_to"), F.count(F.lit(1)).alias("n_quotes"))
     first_rows = rows.where("turn is not null").groupBy("conv_id", "turn").agg(F.min("row").alias("parent")).withColumnRenamed("turn", "reply_to").checkpoint()
     replies = rows.select("row", "conv_id", "turn", "role").join(answers, "row", "left").join(first_rows, ["conv_id", "reply_to"], "left").checkpoint()
     starts = replies.select(F.col("row").alias("up"), F.col("turn").alias("thread"))
