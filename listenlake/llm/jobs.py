@@ -9,7 +9,7 @@ from listenlake.llm.decontaminate import contamination_report
 from listenlake.llm.exact_dedup import exact_groups
 from listenlake.llm.language_id import label_languages
 from listenlake.llm.near_dedup import near_groups
-from listenlake.llm.piece_encoding import encode
+from listenlake.llm.piece_encoding import encode_and_decode
 from listenlake.llm.sharding import shard_documents
 from listenlake.llm.token_counts import count_tokens
 from listenlake.llm.training_order import write_training_order
@@ -59,8 +59,8 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The piece ids of every document."""
-    return encode(_table(spark, data_dir, "documents"))
+    """The piece ids of every document, and whether they decode to its text."""
+    return encode_and_decode(_table(spark, data_dir, "documents"))
 
 
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -141,15 +142,28 @@ def _ids(spelled: dict[str, bytes], byte_ids: list[bytes], word: str, starts: li
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary | None = None) -> DataFrame:
-    """``encoded`` with the text its column ids stands for; no ids, or ids of control pieces, give no text."""
+    """``encoded`` with the text its column ids stands for; no ids, or ids of control pieces, give no text.
+
+    A ``▁`` of the original text comes back as a space, since the vocabulary has one sign for both.
+    """
     shared = encoded.sparkSession.sparkContext.broadcast((vocabulary or read_vocabulary()).texts)
 
     def spell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = shared.value
+        texts = pa.array(shared.value, pa.binary())
         for batch in batches:
-            values, ends = batch.column("ids").flatten().to_pylist(), np.cumsum(batch.column("ids").value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            spelled = [b"".join(map(texts.__getitem__, values[start:end])) for start, end in zip([0, *ends], ends)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([text.removeprefix(b" ").decode(errors="replace") for text in spelled])], [*batch.schema.names, "text"])
+            ids = batch.column("ids")
+            offsets = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()]).astype(np.int32)
+            spelled = pc.binary_join(pa.ListArray.from_arrays(offsets, texts.take(ids.flatten())), b"").to_pylist()
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([text.removeprefix(b" ").decode(errors="replace") for text in spelled], pa.string())], [*batch.schema.names, "text"])
 
     kept = encoded.drop("text")
     return kept.mapInArrow(spell, StructType([*kept.schema, StructField("text", StringType())]))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary | None = None) -> DataFrame:
+    """doc_id, ids and whether the ids decode to exactly the document's text (NULL counts as empty)."""
+    vocabulary = vocabulary or read_vocabulary()
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    # The digest travels with the id, so no join has to find the original text again.
+    decoded = decode(encode(docs.select(F.struct("doc_id", digest.alias("digest")).alias("doc_id"), "text"), vocabulary), vocabulary)
+    return decoded.select("doc_id.doc_id", "ids", (digest == F.col("doc_id.digest")).alias("decodes"))

@@ -140,6 +140,13 @@ def test_pieces_are_the_best_segmentation_and_decode_exactly(docs):
         assert score(best) == score([vocabulary.pieces[piece][1] for piece in _pieces(*walked[:2])])
 
 
+def test_every_document_is_decoded_and_compared(spark, docs):
+    rows = piece_encoding.encode_and_decode(docs, read_vocabulary()).collect()
+    assert len(rows) == len(TEXTS) + 2 and all(row.decodes for row in rows)
+    blank = spark.createDataFrame([(1, "a▁b"), (2, "a b")], "doc_id long, text string")
+    assert {row.doc_id: row.decodes for row in piece_encoding.encode_and_decode(blank).collect()} == {1: False, 2: True}
+
+
 def _pieces(word, starts):
     end = len(word)
     while end:
