@@ -10,6 +10,7 @@ from listenlake.llm.exact_dedup import exact_groups
 from listenlake.llm.language_id import label_languages
 from listenlake.llm.near_dedup import near_groups
 from listenlake.llm.piece_encoding import encode_and_decode
+from listenlake.llm.quality_rules import judge_quality
 from listenlake.llm.sharding import shard_documents
 from listenlake.llm.token_counts import count_tokens
 from listenlake.llm.training_order import write_training_order
@@ -66,3 +67,8 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as binary shards in training order, in a new shared folder; where each sequence lies."""
     return write_training_order(_table(spark, data_dir, "documents"), work_dir(spark, "training-order"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents pass the quality rules and are not unlike all others."""
+    return judge_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
