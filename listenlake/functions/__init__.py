@@ -5,6 +5,7 @@ from listenlake.functions.events import (
     city,
     event_id,
     from_epoch_millis,
+    has_unread_number,
     hour_start,
     parse_event,
     parse_time,
@@ -17,6 +18,7 @@ __all__ = [
     "city",
     "event_id",
     "from_epoch_millis",
+    "has_unread_number",
     "hour_start",
     "parse_event",
     "parse_time",

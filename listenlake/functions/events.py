@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, NumericType, StringType, StructField, StructType
 
 from listenlake.schema import EVENT_SCHEMA
 
@@ -18,6 +18,8 @@ from listenlake.schema import EVENT_SCHEMA
 MAX_MS = (2**63 - 1) // 1_000_000 * 1000
 MIN_MS = -MAX_MS
 
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
 # Text forms accepted as a time.
 MILLIS = r"^[0-9]{13}\z"
 SECONDS = r"^[0-9]{9,10}\z"
@@ -46,11 +48,21 @@ def parse_event(text: Column | str) -> Column:
     Keys match case-sensitively and unknown keys are ignored.  A field whose
     value does not fit its type is NULL while the others survive; text that is
     not exactly one JSON object gives NULL.  The text is read as the first of two
-    array elements, so anything after the object makes the count or the syntax wrong.
+    array elements, and the second must hold the text's own digest, which the text
+    cannot bring along itself: so nothing can follow the object, not even the array's end.
     """
-    options = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
-    events = F.from_json(F.concat(F.lit("["), _col(text), F.lit(",{}]")), ArrayType(EVENT_SCHEMA), options)
-    return F.when(F.size(events) == 2, F.get(events, 0))
+    digest = F.xxhash64(_col(text)).cast("string")
+    closed = F.concat(F.lit("["), _col(text), F.lit(',{"ts":"'), digest, F.lit('"}]'))
+    events = F.from_json(closed, ArrayType(EVENT_SCHEMA), JSON_OPTIONS)
+    return F.when((F.size(events) == 2) & (F.get(events, 1)["ts"] == digest), F.get(events, 0))
+
+
+def has_unread_number(text: Column | str, event: Column | str) -> Column:
+    """True where a number field of one JSON object has a value that its decoded ``event`` lacks."""
+    numbers = [field.name for field in EVENT_SCHEMA.fields if isinstance(field.dataType, NumericType)]
+    given = F.from_json(_col(text), StructType([StructField(name, StringType()) for name in numbers]), JSON_OPTIONS)
+    given_values, read_values = (F.array(*(side[name].isNotNull() for name in numbers)) for side in (given, _col(event)))
+    return given_values != read_values
 
 
 def event_id(user: Column | str, ts: Column | str, session: Column | str) -> Column:

@@ -33,6 +33,8 @@ def build_session(master: str | None = None, app_name: str = "listenlake", **con
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Keep the state of streams on disk instead of in executor memory.
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         # Let Spark delete checkpoint files of datasets that are no longer referenced.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
