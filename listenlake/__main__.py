@@ -44,6 +44,8 @@ def main(argv: list[str] | None = None) -> int:
     ingest.add_argument("--max-offsets", type=int, default=5000, help="topic records per micro-batch at most")
     ingest.add_argument("--min-partitions", type=int, help="split each topic batch over this many tasks")
     ingest.add_argument("--console", action="store_true", help="also echo each micro-batch")
+    ingest.add_argument("--sessions", help="also keep the listening sessions in this folder up to date")
+    ingest.add_argument("--quarantine", help="also set faulty topic records aside in this folder (not with --landing)")
     ingest.add_argument("--backfill", action="store_true", help="process what is available, then stop")
 
     daily = commands.add_parser("batch", help="gates, views, marts, checks, recommender, output gate")
@@ -54,12 +56,24 @@ def main(argv: list[str] | None = None) -> int:
     daily.add_argument("--now", help="logical run time, ISO-8601 (default: now, UTC)")
     daily.add_argument("--db", default="music_analytics")
 
+    compact = commands.add_parser("compact", help="rewrite the lake as few large files by event day")
+    compact.add_argument("--lake", required=True)
+    compact.add_argument("--target", required=True, help="new folder for the compacted lake")
+
     args = parser.parse_args(argv)
     spark = build_session()
 
+    if args.command == "compact":
+        from listenlake.sources.compaction import compact_lake
+
+        compact_lake(spark, args.lake, args.target)
+        return 0
+
     if args.command == "ingest":
         from listenlake.sources.topic import read_landing_text, read_topic, read_topic_archive
         from listenlake.streaming.ingest import run_until_caught_up, start_ingest
+        from listenlake.streaming.quarantine import start_quarantine
+        from listenlake.streaming.sessions import follow_sessions
 
         if args.servers:
             if not args.topic:
@@ -69,8 +83,16 @@ def main(argv: list[str] | None = None) -> int:
             records = read_topic_archive(spark, args.archive, args.max_files)
         else:
             records = read_landing_text(spark, args.landing, args.max_files)
+        trigger = {"availableNow": True} if args.backfill else None
+        beside = [
+            start(records, folder, f"{args.checkpoint.rstrip('/')}-{name}", trigger)
+            for name, folder, start in (("sessions", args.sessions, follow_sessions), ("quarantine", args.quarantine, start_quarantine))
+            if folder
+        ]
         if args.backfill:
             run_until_caught_up(records, args.lake, args.checkpoint, console=args.console)
+            for query in beside:
+                query.awaitTermination()
         else:
             start_ingest(records, args.lake, args.checkpoint, console=args.console)
             spark.streams.awaitAnyTermination()
@@ -82,8 +104,9 @@ def main(argv: list[str] | None = None) -> int:
                          root=args.root, db=args.db)
     rows = run_batch(spark, config).collect()
     for row in rows:
-        print(f"{row.step:2d} {row.check:24s} {row.observed:>12d} {'ok' if row.passed else 'FAILED'}")
-    failed = any(not r.passed and r.check in BLOCKING for r in rows)
+        observed = "unreadable" if row.observed is None else row.observed
+        print(f"{row.step:2d} {row.check:24s} {observed:>12} {'ok' if row.passed else 'FAILED'}")
+    failed = rows[-1].check != "recommendations_output" or any(not r.passed and r.check in BLOCKING for r in rows)
     return 1 if failed else 0
 
 

@@ -19,9 +19,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenlake.operators import marts, quality, recommend, reports, staging
-from listenlake.session import table_path, use_utc, work_dir
-from listenlake.sources import catalog
+from listenlake.operators import evaluate, marts, quality, recommend, reports, similar, staging
+from listenlake.operators.offsets import lost_offsets
+from listenlake.session import checkpoint_root, table_path, use_utc, work_dir
+from listenlake.sources import catalog, compaction
 from listenlake.sources.files import files_in_folder
 from listenlake.sources.lake import read_events, read_recommendations, scan_lake_files, write_recommendations
 from listenlake.sources.topic import read_topic_table
@@ -35,6 +36,9 @@ RECOMMENDATIONS = "stored_recommendations"
 # Logical time of the daily run evaluated when a caller passes none; schedulers pass their own.
 DEFAULT_RUN_TIME = datetime(2026, 3, 31, 0, 0, 0, tzinfo=timezone.utc)
 
+# Plays before this time train the recommender that is evaluated on the later ones.
+DEFAULT_CUTOFF = datetime(2026, 3, 23, 0, 0, 0, tzinfo=timezone.utc)
+
 
 # ---------------------------------------------------------------- readers
 
@@ -235,6 +239,17 @@ def active_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.active_interactions(marts.user_play_counts(fact), users=recommend.active_listeners(fact))
 
 
+def similar_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every title, the ten titles that share most of its known listeners."""
+    checkpoint_root(spark)
+    return similar.similar_songs(fct_listens_known_users(spark, data_dir))
+
+
+def evaluate_recommender(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Train on plays before the cutoff and measure how well the lists foretell later ones."""
+    return evaluate.evaluate_recommender(listens(spark, data_dir), cutoff)
+
+
 def song_artist_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct title and artist pairs among active listeners' rows."""
     return recommend.song_artists(active_interactions(spark, data_dir))
@@ -337,6 +352,26 @@ def model_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_models(models)
 
 
+def lost_offset_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stretch of topic offsets that never arrived."""
+    return lost_offsets(topic(spark, data_dir))
+
+
+# ---------------------------------------------------------------- lake upkeep
+
+
+def compact_lake(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Rewrite the lake by event day and move its catalog view to the new files; returns what the view shows."""
+    use_utc(spark)
+    root = work_dir(spark, "compact")
+    lake, target, view = table_path(data_dir, LAKE), target or f"{root}/lake", "`lake_upkeep`.`lake_events`"
+    catalog.create_database(spark, "lake_upkeep", f"{root}/db")
+    compaction.point_view(spark, view, lake)
+    compaction.compact_lake(spark, lake, target)
+    compaction.point_view(spark, view, target)
+    return spark.table(view)
+
+
 # ---------------------------------------------------------------- ingest transforms (batch)
 
 

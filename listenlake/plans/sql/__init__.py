@@ -225,6 +225,37 @@ EVENTS_NONEMPTY_GATE_SQL = """
 SELECT 'events_rows' AS "check", count(*) AS observed, count(*) > 0 AS passed FROM listen_events
 UNION ALL SELECT 'events_direct_rows', count(*), true FROM listen_events"""
 
+# The lake by event day holds the same rows as the lake.
+COMPACTED_LAKE_SQL = f"""
+SELECT {EVENT_COLUMNS}, CAST({_parse_time("ts")} AS DATE) AS event_date FROM listen_events"""
+
+# Titles by the share of listeners they have in common, over all pairs.
+SIMILAR_SONGS_SQL = f"""WITH {LISTENS},
+heard AS (SELECT DISTINCT user_id, song FROM listens WHERE user_id <> '' AND song <> ''),
+sizes AS (SELECT song, count(*) AS size FROM heard GROUP BY song),
+pairs AS (
+  SELECT a.song, b.song AS similar_song, count(*) AS shared
+  FROM heard a JOIN heard b ON a.user_id = b.user_id AND a.song <> b.song GROUP BY ALL HAVING count(*) >= 2
+),
+ranked AS (
+  SELECT p.song, p.similar_song, shared, shared::DOUBLE / (a.size + b.size - shared) AS similarity,
+         row_number() OVER (PARTITION BY p.song ORDER BY shared::DOUBLE / (a.size + b.size - shared) DESC, p.similar_song) AS rank
+  FROM pairs p JOIN sizes a ON a.song = p.song JOIN sizes b ON b.song = p.similar_song
+)
+SELECT song, CAST(rank AS INTEGER) AS rank, similar_song, shared AS shared_listeners, similarity FROM ranked WHERE rank <= 10"""
+
+# Steps of more than one between neighbouring offsets of a partition.
+LOST_OFFSETS_SQL = """
+WITH steps AS (
+  SELECT "partition", "offset", timezone('UTC', "timestamp") AS arrived,
+         lag("offset") OVER w AS previous, timezone('UTC', lag("timestamp") OVER w) AS arrived_before
+  FROM topic_messages WINDOW w AS (PARTITION BY "partition" ORDER BY "offset", "timestamp")
+)
+SELECT "partition", previous + 1 AS first_lost, "offset" - 1 AS last_lost, "offset" - previous - 1 AS lost,
+       arrived_before AS last_before, arrived AS first_after
+FROM steps WHERE "offset" > previous + 1"""
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> expected-result SQL, for the jobs whose result SQL can state."""
     return {
@@ -268,4 +299,7 @@ def oracle_queries() -> dict[str, str]:
         "freshness_gate": FRESHNESS_GATE_SQL,
         "recommendations_output_gate": RECOMMENDATIONS_OUTPUT_GATE_SQL,
         "events_nonempty_gate": EVENTS_NONEMPTY_GATE_SQL,
+        "compact_lake": COMPACTED_LAKE_SQL,
+        "similar_songs": SIMILAR_SONGS_SQL,
+        "lost_offset_report": LOST_OFFSETS_SQL,
     }

@@ -9,10 +9,12 @@ and sees every file, which is what the diagnostic scan wants.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from listenlake.schema import EVENT_SCHEMA, RECOMMENDATION_SCHEMA
-from listenlake.session import checkpoint_root
+from listenlake.sources.files import replace_folder
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
@@ -56,11 +58,12 @@ def read_recommendations(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_recommendations(recs: DataFrame, path: str) -> None:
-    """Publish recommendations as Parquet, replacing everything the folder held.
+    """Publish recommendations as Parquet in the place of everything the folder held.
 
-    The rows are computed and checkpointed before the folder is touched, so a
-    failure while scoring leaves the published ones in place.  The committer
-    leaves the part files and a ``_SUCCESS`` marker.
+    They are computed and written to a new folder beside it, which takes its place once
+    complete, so a failure at any time leaves the published ones as they are.  The
+    committer leaves the part files and a ``_SUCCESS`` marker.
     """
-    checkpoint_root(recs.sparkSession)
-    recs.select([f.name for f in RECOMMENDATION_SCHEMA.fields]).checkpoint().write.mode("overwrite").parquet(path)
+    finished = f"{path.rstrip('/')}.new-{uuid.uuid4().hex[:12]}"
+    recs.select([f.name for f in RECOMMENDATION_SCHEMA.fields]).write.parquet(finished)
+    replace_folder(recs.sparkSession, finished, path)

@@ -148,9 +148,24 @@ def test_batch_stops_at_an_empty_lake_and_passes_a_half_written_file(spark, data
         config = BatchConfig(lake=f"{scratch}/{name}/data", root=f"{scratch}/{name}", output=f"{scratch}/{name}/out", now=now, db=f"batch_{name}", direct=f"{scratch}/broken")
         with open(f"{scratch}/broken", "w") as file:
             file.write("PAR1 cut short")
-        checks = [row.check for row in run_batch(spark, config).collect()]
-        assert checks[-1] == ("events_rows" if name == "empty" else "recommendations_output")
-        assert "events_direct_rows" not in checks
+        rows = {row.check: row for row in run_batch(spark, config).collect()}
+        assert list(rows)[-1] == ("events_rows" if name == "empty" else "recommendations_output")
+        assert [row.step for row in rows.values()] == list(range(1, len(rows) + 1))
+        direct = rows.get("events_direct_rows")
+        assert direct is None if name == "empty" else (direct.observed, direct.passed) == (None, True)
+
+
+def test_batch_without_active_listeners_keeps_the_published_recommendations(spark, data_root, scratch):
+    from listenlake.plans.batch import BatchConfig, run_batch
+
+    once = spark.read.parquet(f"{data_root}/sf0.001/listen_events.parquet").where("page = 'NextSong' and userId != ''").dropDuplicates(["userId"])
+    once.write.parquet(f"{scratch}/data")
+    old = spark.read.parquet(f"{data_root}/sf0.001/stored_recommendations.parquet")
+    write_recommendations(old, f"{scratch}/out/recommendations")
+    now = dt.datetime.now(dt.timezone.utc) + dt.timedelta(minutes=1)
+    rows = run_batch(spark, BatchConfig(lake=f"{scratch}/data", root=scratch, output=f"{scratch}/out", now=now, db="batch_once")).collect()
+    assert (rows[-1].check, rows[-1].observed, rows[-1].passed) == ("training_rows", 0, False)
+    assert spark.read.parquet(f"{scratch}/out/recommendations").count() == old.count()
 
 
 def test_failed_scoring_leaves_the_published_recommendations(spark, data_root, scratch):
@@ -158,6 +173,9 @@ def test_failed_scoring_leaves_the_published_recommendations(spark, data_root, s
     write_recommendations(old, f"{scratch}/recs")
     with pytest.raises(Exception, match="scoring failed"):
         write_recommendations(old.withColumn("song", F.raise_error(F.lit("scoring failed")).cast("string")), f"{scratch}/recs")
+    some_fail = F.when(F.col("rec_rank") == 9, F.raise_error(F.lit("write failed")).cast("string")).otherwise(F.col("song"))
+    with pytest.raises(Exception, match="write failed"):  # after other files were written
+        write_recommendations(old.repartition(20, "rec_rank").withColumn("song", some_fail), f"{scratch}/recs")
     assert spark.read.parquet(f"{scratch}/recs").count() == old.count()
 
 
