@@ -23,6 +23,7 @@ from listenlake.llm.vocabulary import BLANK, Vocabulary, read_vocabulary
 UNKNOWN_LANGUAGE = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")
 _STRETCH = 32  # longer words are scored in stretches, which keeps products within a double
+_SCALE_BITS = 24  # every character adds this power of two to the sums, so that even unlearned stretches stay above 0
 _BLOCK = 50_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SLOTS = np.uint64(64 - 22)
@@ -111,8 +112,8 @@ def forward_scores(finder: PieceFinder, words: list[str], chances: np.ndarray) -
                 has = piece >= 0
                 if has.any():
                     at = origin[alive[has]] + end
-                    reached[at] += reached[at - length] * chances[piece[has]]
-        scores[first : first + len(block)] = np.log(reached[origin + lengths])
+                    reached[at] += reached[at - length] * (chances[piece[has]] * 2.0 ** (_SCALE_BITS * length))
+        scores[first : first + len(block)] = np.log(reached[origin + lengths]) - (lengths * _SCALE_BITS * np.log(2))[:, None]
     return scores
 
 
