@@ -59,24 +59,26 @@ def _keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
+                batch.column("original"),
                 batch.column("n_chars"),
                 pa.array(map(fingerprint, texts), pa.int64()),
                 pa.array(map(len, texts), pa.int64()),
                 pa.array((hashlib.sha256(text).hexdigest() for text in texts), pa.string()),
             ],
-            ["doc_id", "n_chars", "print", "n_bytes", "text_sha256"],
+            ["doc_id", "original", "n_chars", "print", "n_bytes", "text_sha256"],
         )
 
 
 def _false_matches(docs: DataFrame, keys: DataFrame, chunk: int = 65536) -> DataFrame:
     """Fingerprints shared by different texts (normally none)."""
     shared = keys.groupBy("print", "n_bytes").count().where("count > 1").drop("count").checkpoint()
-    suspects = keys.join(shared, ["print", "n_bytes"], "left_semi").select("doc_id", "print", "n_bytes")
+    suspects = keys.join(shared, ["print", "n_bytes"], "left_semi").select("doc_id", "original", "print", "n_bytes").distinct()
     text = F.translate(F.coalesce("text", F.lit("")), BLANKS, "")
     chunks = F.transform(F.sequence(F.lit(0), F.floor(F.length("text") / chunk).cast("int")), lambda i: F.substring(F.col("text"), i * chunk + 1, F.lit(chunk)))
     return (
-        docs.select(F.col("doc_id").alias("id"), text.alias("text"))
-        .join(suspects, F.col("id").eqNullSafe(F.col("doc_id")))
+        docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("digest"), text.alias("text"))
+        # An id may be missing or repeated, so it takes the digest to find a row's own text.
+        .join(suspects, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("digest") == F.col("original")))
         .select("print", "n_bytes", F.posexplode(chunks).alias("at", "chunk"))
         .groupBy("print", "n_bytes", "at")
         .agg(F.min("chunk").alias("least"), F.max("chunk").alias("most"))
@@ -100,8 +102,8 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     source = docs.select("doc_id", "text")
     keys = (
-        source.select("doc_id", "text", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"))
-        .mapInArrow(_keys, f"doc_id {kind}, n_chars long, print long, n_bytes long, text_sha256 string")
+        source.select("doc_id", "text", F.xxhash64("text").alias("original"), F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"))
+        .mapInArrow(_keys, f"doc_id {kind}, original long, n_chars long, print long, n_bytes long, text_sha256 string")
         .withColumn("row", F.monotonically_increasing_id())
         .checkpoint()
     )
