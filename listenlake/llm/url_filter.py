@@ -1,7 +1,8 @@
 """Allow and block URLs by host and path rules, looked up in a sorted digest array.
 
 A rule is written ``host/path``; it fits its host and every subdomain when the
-URL's path starts with the rule's, and the longest fitting rule decides.  Spark
+URL's path starts with the rule's, and the longest fitting rule decides; of two
+equally long ones, that with the longer host.  Spark
 expands each URL into the few host-suffix and path-prefix keys that a rule could
 have and hashes them (64-bit xxHash).  The rules' digests lie sorted in one file
 that Spark hands to every executor and tasks map into memory, so its pages are
@@ -75,19 +76,19 @@ def _write_index(spark: SparkSession, rules: list[Row]) -> str:
     return name
 
 
-def longest_match(index: np.ndarray, digests: np.ndarray, keys: list[bytes]) -> np.ndarray:
-    """Length of the rule equal to each key, 0 if there is none, over the mapped index file."""
+def known_rules(index: np.ndarray, digests: np.ndarray, keys: list[bytes]) -> np.ndarray:
+    """Whether each key is a rule of the mapped index file."""
     count = int(index[:8].view(np.int64)[0])
     stored = index[8 : 8 + 8 * count].view(np.int64)
     offsets = index[8 + 8 * count : 16 + 16 * count].view(np.int64)
     texts = index[16 + 16 * count :]
-    found = np.zeros(len(keys), np.int64)
+    found = np.zeros(len(keys), bool)
     first = np.searchsorted(stored, digests)
     for at in np.flatnonzero(first < np.searchsorted(stored, digests, "right")):
         entry = first[at]
         while entry < count and stored[entry] == digests[at]:  # rules whose digests collide lie side by side
             if texts[offsets[entry] : offsets[entry + 1]].tobytes() == keys[at]:
-                found[at] = len(keys[at])
+                found[at] = True
             entry += 1
     return found
 
@@ -98,12 +99,12 @@ def _look_up(urls: DataFrame, name: str) -> DataFrame:
         for batch in batches:
             keys, digests = batch.column("keys"), batch.column("digests")
             texts = keys.flatten().to_pylist()
-            lengths = longest_match(index, digests.flatten().to_numpy(zero_copy_only=False), [text.encode() for text in texts])
+            known = known_rules(index, digests.flatten().to_numpy(zero_copy_only=False), [text.encode() for text in texts])
             ends = np.cumsum(keys.value_lengths().to_numpy(zero_copy_only=False))
             rules, start = [], 0
             for end in ends:
-                best = max(range(start, end), key=lengths.__getitem__, default=None)
-                rules.append(texts[best] if best is not None and lengths[best] else None)
+                fitting = [texts[at] for at in range(start, end) if known[at]]
+                rules.append(max(fitting, key=lambda rule: (len(rule), rule.find("/")), default=None))
                 start = end
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("page_id", "host", "path")), pa.array(rules, pa.string())], ["page_id", "host", "path", "rule"])
 
@@ -115,7 +116,7 @@ def _look_up(urls: DataFrame, name: str) -> DataFrame:
 def _join(urls: DataFrame, rules: DataFrame) -> DataFrame:
     rows = urls.withColumn("row", F.monotonically_increasing_id()).checkpoint()
     fitting = rows.select("row", F.explode("keys").alias("rule")).join(rules, "rule", "left_semi")
-    longest = fitting.groupBy("row").agg(F.max(F.struct(F.length("rule").alias("length"), "rule")).alias("best"))
+    longest = fitting.groupBy("row").agg(F.max(F.struct(F.length("rule").alias("length"), F.instr("rule", "/").alias("host"), "rule")).alias("best"))
     return rows.join(longest, "row", "left").select("page_id", "host", "path", F.col("best.rule").alias("rule"))
 
 
