@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 
@@ -31,6 +32,7 @@ from listenlake.session import work_dir
 
 # How the vocabulary's public tokenizer splits text before merging bytes.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LONG_BLANK = re.compile(r"(\s{5000})")  # the tokenizer cannot take much longer runs of white space at once
 _LEVEL = 6
 _ARROW_IDS = {"string": pa.string(), "bigint": pa.int64()}
 
@@ -51,6 +53,17 @@ def encoder(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def encode_text(encoding: tiktoken.Encoding, text: str | None) -> bytes:
+    """Token ids of a text as unsigned 16-bit numbers; very long runs of white space are cut into several tokens."""
+    parts = [text] if text and len(text) < 5000 else _LONG_BLANK.split(text or "")
+    return b"".join(encoding.encode_to_numpy(part).astype(np.uint16).tobytes() for part in parts if part)
+
+
+def _store_of(folder: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a folder; Hadoop's names for S3 addresses are understood too."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", folder))
+
+
 def _id_kind(docs: DataFrame) -> str:
     return "string" if docs.schema["doc_id"].dataType.simpleString() == "string" else "bigint"
 
@@ -95,7 +108,7 @@ def _store_sequences(docs: DataFrame, encoding: tiktoken.Encoding, length: int)
         for batch in batches:
             ready = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                tokens, start = (encoding.encode_to_numpy(text).astype(np.uint16).tobytes() if text else b"") + end, 0
+                tokens, start = encode_text(encoding, text) + end, 0
                 while start < len(tokens):
                     taken = tokens[start : start + 2 * length - size]
                     held.append(taken)
@@ -140,7 +153,7 @@ def write_training_order(docs: DataFrame, folder: str, key: str = "0", length: i
             yield pa.RecordBatch.from_arrays([*placed, tokens, batch.column("doc_ids")], ["shard", "slot", "sequence", "tokens", "doc_ids"])
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _store_of(folder)
         store.create_dir(root, recursive=True)
         codec, shard, out, draft = _codec(), None, None, ""
 
@@ -171,7 +184,7 @@ def write_training_order(docs: DataFrame, folder: str, key: str = "0", length: i
 
 def read_slots(folder: str, first: int, count: int, length: int = 2048, shard_slots: int = 8192) -> np.ndarray:
     """Rows of token ids for consecutive slots, as a trainer would read them."""
-    store, root = fs.FileSystem.from_uri(folder)
+    store, root = _store_of(folder)
     rows = []
     for slot in range(first, first + count):
         with store.open_input_file(f"{root}/shard-{slot // shard_slots:06d}.bin") as file:

@@ -4,6 +4,7 @@ import itertools
 import re
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,7 +57,7 @@ def test_fingerprints_of_parts_combine():
 
 def test_texts_that_share_a_fingerprint_are_told_apart(spark):
     docs = spark.createDataFrame([(1, "aaa"), (2, "bbb"), (3, "bbb")], "doc_id long, text string")
-    keys = docs.select("doc_id", F.lit(1).alias("print"), F.lit(3).alias("n_bytes"))
+    keys = docs.select("doc_id", F.xxhash64("text").alias("original"), F.lit(1).alias("print"), F.lit(3).alias("n_bytes"))
     assert exact_dedup._false_matches(docs, keys).count() == 1
     assert exact_dedup._false_matches(docs.where("doc_id > 1"), keys.where("doc_id > 1")).count() == 0
 
@@ -172,6 +173,47 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert all(row.held_out == (zlib.crc32(str(n).encode()) % 4 == 2) for n, row in found.items())
 
 
+def test_forward_scores_sum_all_segmentations():
+    vocabulary = read_vocabulary()
+    finder = language_id.PieceFinder(vocabulary)
+    chances = np.random.default_rng(3).random((finder.size, 2)) / finder.size
+
+    def total(word):
+        sums = [np.ones(2)]
+        for end in range(1, len(word) + 1):
+            pieces = ((start, vocabulary.pieces.get(word[start:end])) for start in range(end))
+            ids = [(start, piece[1] if piece else finder.size - 1) for start, piece in pieces if piece or start == end - 1]
+            sums.append(sum(sums[start] * chances[piece] for start, piece in ids))
+        return np.log(sums[-1])
+
+    words = ["▁the", "▁garden", "▁日🙂x", "▁", "▁" + "ab" * 15]
+    assert np.allclose(language_id.forward_scores(finder, words, chances), [total(word) for word in words])
+
+
+def test_scores_stay_between_0_and_1_however_much_was_learned(spark):
+    vocabulary = read_vocabulary()
+    chances = np.full((language_id.PieceFinder(vocabulary).size, 2), 0.5 / 10**13)
+    chances[5] = 1
+    docs = spark.createDataFrame([(1, "ⴰⴱⴳⴷ" * 100), (2, "the house")], "doc_id long, text string")
+    rows = language_id.identify(docs, ["de", "en"], chances, vocabulary).collect()
+    assert all(row.score == pytest.approx(0.5) for row in rows)
+
+
+def test_exact_groups_of_many_rows_without_an_id(spark):
+    docs = spark.range(3000).select(F.lit(None).cast("long").alias("doc_id"), F.concat(F.lit("t "), (F.col("id") % 1000).cast("string")).alias("text"))
+    assert exact_dedup.exact_groups(docs).where("kept and group_size = 3").count() == 1000
+
+
+def test_very_long_runs_of_one_character_are_written_and_read_back(spark, tmp_path):
+    texts = ["a" + " " * 2_000_000 + "b", "\n" * 30_000, "x" * 200_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    rows = training_order.write_training_order(docs, tmp_path.as_uri(), length=512).collect()
+    slots = [row.slot for row in sorted(rows, key=lambda row: row.sequence)]
+    ids = training_order.read_slots(tmp_path.as_uri(), 0, len(rows), 512)[slots].ravel().tolist()
+    tokens = {rank: token for token, rank in training_order.read_ranks(training_order.default_ranks()).items()}
+    assert b"".join(tokens.get(i, b"\0") for i in ids).decode().rstrip("\0").split("\0") == texts
+
+
 def test_training_order_holds_every_token_once(docs, tmp_path):
     folder = tmp_path.as_uri()
     manifest = sorted(training_order.write_training_order(docs, folder, length=16, shard_slots=8).collect(), key=lambda row: row.sequence)
