@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from listenlake.llm.words import utf8
@@ -167,6 +167,14 @@ def _with_scores(statistics: DataFrame, forest: Forest) -> DataFrame:
     return statistics.mapInArrow(score, f"{fields}, anomaly double")
 
 
+def _draw(rows: DataFrame, most: int) -> list[Row]:
+    """The shares of at most ``most`` rows, chosen by their ids; about twice as many are ever compared."""
+    place = F.xxhash64("doc_id", F.lit(SEED))
+    share = 2 * most / max(rows.count(), 1)
+    likely = rows.where(F.pmod(place, F.lit(2**52)) < int(2**52 * min(share, 1)))
+    return likely.orderBy(place, "shares").limit(most).select("shares").collect()
+
+
 def judge_quality(docs: DataFrame, labels: DataFrame, good_lost: float = GOOD_LOST) -> DataFrame:
     """One row per document: the counts of the rules, base_failed, anomaly, and whether the document is kept.
 
@@ -181,7 +189,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, good_lost: float = GOOD_LO
     statistics = rule_statistics(docs).checkpoint()
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     learned = statistics.where("not base_failed").join(known, "doc_id")
-    drawn = learned.orderBy(F.xxhash64("doc_id", F.lit(SEED)), "shares").limit(TREES * TREE_SAMPLE).select("shares").collect()
+    drawn = _draw(learned, TREES * TREE_SAMPLE)
     if not drawn:
         return statistics.select("doc_id", *_COUNTS, "base_failed", F.lit(None).cast("double").alias("anomaly"), (~F.col("base_failed")).alias("kept"))
     scored = _with_scores(statistics, grow_forest(np.array([row.shares for row in drawn])))
