@@ -35,7 +35,7 @@ from listenlake.session import checkpoint_root
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 25, 5  # a pair of similarity 0.8 shares a band with probability 0.9999
-_BLOCK_BYTES = 4_000_000
+_BLOCK_BYTES = 1_500_000
 _SETS_AT_ONCE = 1000
 _COUNT_SLOTS = 2**20
 _ROUNDING = 1e-6
