@@ -31,3 +31,14 @@ def test_short_benchmark_items_reject_no_document(spark, scratch):
     folder = benchmark(spark, scratch, "yes", "What is it?", PASSAGE)
     docs = spark.createDataFrame([(1, "yes, what is it", "en"), (2, f"has {PASSAGE}", "en")], SCHEMA)
     assert texts(corpus_pipeline.no_benchmark(spark, docs, folder)) == ["yes, what is it"]
+
+
+def test_stages_keep_every_column_and_accept_empty_tables(spark, scratch):
+    folder = benchmark(spark, scratch, PASSAGE)
+    story = "the house and the garden with that thing " * 9
+    rows = [(1, story, "en", 1, 2), (2, story, "en", 3, 4), (2, story, "en", 5, 6), (None, None, None, None, None), (4, "", "en", 7, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, key long, row long")
+    for (name, stage), left in zip(corpus_pipeline.STAGES[:-1], (3, 2, 3, 5)):
+        kept = stage(spark, docs, folder)
+        assert (name, kept.schema, kept.count()) == (name, docs.schema, left)
+        assert stage(spark, docs.limit(0), folder).count() == 0
