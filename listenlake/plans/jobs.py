@@ -19,8 +19,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenlake.operators import evaluate, marts, quality, recommend, reports, similar, staging
+from listenlake.operators import churn, evaluate, marts, newcomers, quality, recommend, reports, similar, staging
 from listenlake.operators.offsets import lost_offsets
+from listenlake.plans import upkeep
 from listenlake.session import checkpoint_root, table_path, use_utc, work_dir
 from listenlake.sources import catalog, compaction
 from listenlake.sources.files import files_in_folder
@@ -245,6 +246,17 @@ def similar_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar.similar_songs(fct_listens_known_users(spark, data_dir))
 
 
+def recommend_new_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten titles for every known listener with too few plays for the recommender."""
+    known = fct_listens_known_users(spark, data_dir)
+    return newcomers.recommend_new_listeners(newcomers.new_listeners(lake_scan(spark, data_dir)), known, similar_songs(spark, data_dir))
+
+
+def predict_quiet_listeners(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """The chance that each listener stays away in the week after the cutoff, and whether it was so."""
+    return churn.predict_quiet_listeners(lake_scan(spark, data_dir), cutoff)
+
+
 def evaluate_recommender(spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Train on plays before the cutoff and measure how well the lists foretell later ones."""
     return evaluate.evaluate_recommender(listens(spark, data_dir), cutoff)
@@ -372,6 +384,18 @@ def compact_lake(spark: SparkSession, data_dir: str, target: str | None = None)
     return spark.table(view)
 
 
+def forget_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake without personal data of listeners who cancelled, as its catalog view shows it.
+
+    The new lake and the recommendations without them go to a fresh folder.
+    """
+    use_utc(spark)
+    root, view = work_dir(spark, "forget"), "`lake_upkeep`.`private_events`"
+    catalog.create_database(spark, "lake_upkeep", f"{root}/db")
+    upkeep.forget_listeners(spark, table_path(data_dir, LAKE), f"{root}/lake", view, table_path(data_dir, RECOMMENDATIONS), f"{root}/recommendations")
+    return spark.table(view)
+
+
 # ---------------------------------------------------------------- ingest transforms (batch)
 
 
