@@ -266,7 +266,7 @@ def near_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     worded = sketches.where("n > 0")
     same = ["n", "sum1", "sum2"]
     texts = worded.groupBy(*same).agg(F.min("row").alias("node")).checkpoint()
-    firsts = worded.join(texts.select("node"), worded["row"] == F.col("node"), "left_semi").select(F.col("row").alias("node"), "doc_id", "digest", "bands")
+    firsts = worded.join(texts.select("node"), worded["row"] == F.col("node"), "left_semi").select(F.col("row").alias("node"), "doc_id", "digest", "bands").checkpoint()
     labels = _labels(docs, firsts, similarity)
     labelled = texts.join(labels, "node", "left").select(*same, F.coalesce("label", "node").alias("label")).checkpoint()
     rows = sketches.select("doc_id", "row", *same).join(labelled, same, "left").withColumn("label", F.coalesce("label", "row")).checkpoint()
