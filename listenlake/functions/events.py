@@ -50,19 +50,21 @@ def parse_event(text: Column | str) -> Column:
     not exactly one JSON object gives NULL.  The text is read as the first of two
     array elements, and the second must hold the text's own digest, which the text
     cannot bring along itself: so nothing can follow the object, not even the array's end.
+    The lambda names the parsed array, so that each text is parsed only once.
     """
     digest = F.xxhash64(_col(text)).cast("string")
     closed = F.concat(F.lit("["), _col(text), F.lit(',{"ts":"'), digest, F.lit('"}]'))
     events = F.from_json(closed, ArrayType(EVENT_SCHEMA), JSON_OPTIONS)
-    return F.when((F.size(events) == 2) & (F.get(events, 1)["ts"] == digest), F.get(events, 0))
+    whole = lambda found: F.when((F.size(found) == 2) & (F.get(found, 1)["ts"] == digest), F.get(found, 0))
+    return F.get(F.transform(F.array(events), whole), 0)
 
 
 def has_unread_number(text: Column | str, event: Column | str) -> Column:
     """True where a number field of one JSON object has a value that its decoded ``event`` lacks."""
     numbers = [field.name for field in EVENT_SCHEMA.fields if isinstance(field.dataType, NumericType)]
     given = F.from_json(_col(text), StructType([StructField(name, StringType()) for name in numbers]), JSON_OPTIONS)
-    given_values, read_values = (F.array(*(side[name].isNotNull() for name in numbers)) for side in (given, _col(event)))
-    return given_values != read_values
+    present = lambda side: F.array(*(side[name].isNotNull() for name in numbers))
+    return F.get(F.transform(F.array(given), lambda found: present(found) != present(_col(event))), 0)
 
 
 def event_id(user: Column | str, ts: Column | str, session: Column | str) -> Column:

@@ -8,7 +8,7 @@ checkpoint of its own, like the lake, and resumes like it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,15 +28,20 @@ def faulty_records(records: DataFrame) -> DataFrame:
     The text is read as the ingest reads it, with U+FFFD for invalid bytes.
     """
     raw = F.col("value")
-    decoded = records.select("*", payload_text(raw).alias("_text")).select("*", parse_event("_text").alias("_event"))
-    reason = (
-        F.when(raw.isNull() | (F.octet_length(raw) == 0), "empty")
-        .when(~F.col("_text").startswith("{"), "not_json_line")
-        .when(F.col("_event").isNull(), "not_one_object")
-        .when(has_unread_number("_text", "_event"), "bad_field")
-        .when(~F.is_valid_utf8(raw.cast("string")), "bad_encoding")
-    )
-    return decoded.select(*records.columns, reason.alias("reason")).where("reason is not null")
+    text = payload_text(raw)
+
+    def reason(event: Column) -> Column:
+        return (
+            F.when(raw.isNull() | (F.octet_length(raw) == 0), "empty")
+            .when(~text.startswith("{"), "not_json_line")
+            .when(event.isNull(), "not_one_object")
+            .when(has_unread_number(text, event), "bad_field")
+            .when(~F.is_valid_utf8(raw.cast("string")), "bad_encoding")
+        )
+
+    # The lambda names the decoded event, so that each message is decoded once and not for every field looked at.
+    first_fault = F.get(F.transform(F.array(parse_event(text)), reason), 0)
+    return records.select("*", first_fault.alias("reason")).where("reason is not null")
 
 
 def start_quarantine(records: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

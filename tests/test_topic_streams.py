@@ -100,3 +100,9 @@ def test_sessions_refuse_the_checkpoint_of_another_folder(spark, scratch):
         follow_sessions(records, f"{scratch}/out", f"{scratch}/new-checkpoint")
     with pytest.raises(CheckpointMismatch):
         follow_sessions(records, f"{scratch}/new-out", f"{scratch}/checkpoint")
+
+
+def test_quarantine_reads_each_message_only_a_few_times(spark):
+    plan = faulty_records(topic(spark, [b"{}"]))._jdf.queryExecution().optimizedPlan().toString()
+    # The filter and the output column each decode the event and look for its number fields.
+    assert plan.count("from_json") <= 4
