@@ -6,8 +6,9 @@ exactly, without comparing all titles that a listener played in one task.
 
 A listener's titles are dealt into cells of at most ``CELL_TITLES``, and each pair of
 cells is one unit of work, so even a listener who played everything is spread over
-the cluster.  Ordinary listeners fit in one cell.  Their pairs are counted first, which
-gives each title a similarity that its tenth best match reaches for certain.  The pairs
+the cluster.  Ordinary listeners fit in one cell.  Their pairs are counted first: each title
+is sent the later titles of its listeners as arrays, at a few bytes a pair, and the pairs of a title
+with many listeners are dealt over several tasks by the other title.  This gives each title a similarity that its tenth best match reaches for certain.  The pairs
 of the few listeners with more titles are then only counted where the numbers of
 listeners of both titles are close enough to reach that similarity for one of them.
 """
@@ -20,17 +21,35 @@ from pyspark.sql import functions as F
 from listenlake.operators.numbering import number_rows
 
 CELL_TITLES = 500
+LISTENERS_PER_TASK = 50_000
 MATCHES = 10
 LEAST_SHARED = 2
 
 
-def _pairs(titles: DataFrame, condition: Column | None = None) -> DataFrame:
+def _pairs_of_one_cell(titles: DataFrame, listeners_per_task: int) -> DataFrame:
+    """Shared listeners of each pair of titles (a < b), for listeners whose titles fit in one cell."""
+    # Id and size in one number, ordered by id.
+    title = F.shiftleft(F.col("id").cast("long"), 32).bitwiseOR(F.col("size").cast("int").cast("long"))
+    number = lambda packed: F.shiftright(packed, 32)
+    size = lambda packed: packed.bitwiseAND(F.lit((1 << 32) - 1))
+    lists = titles.groupBy("user_id").agg(F.sort_array(F.collect_list(title)).alias("heard"))
+    later = lists.select("heard", F.posexplode("heard").alias("place", "a")).select("a", F.expr("slice(heard, place + 2, size(heard))").alias("later"))
+    parts = F.ceil(size(F.col("a")) / listeners_per_task).cast("int")
+    dealt = later.select("a", "later", parts.alias("parts"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
+    own = F.filter("later", lambda b: number(b) % F.col("parts") == F.col("part"))
+    sent = dealt.select("a", "part", F.when(F.col("parts") == 1, F.col("later")).otherwise(own).alias("later")).where(F.size("later") > 0)
+    met = sent.repartition("a", "part").select("a", "part", F.explode("later").alias("b"))
+    counted = met.groupBy("a", "part", "b").agg(F.count(F.lit(1)).alias("shared"))
+    a, b = F.col("a"), F.col("b")
+    return counted.select(number(a).alias("a"), number(b).alias("b"), size(a).alias("size_a"), size(b).alias("size_b"), "shared")
+
+
+def _pairs(titles: DataFrame, condition: Column) -> DataFrame:
     """Shared listeners of each pair of titles (a < b), one unit of work per pair of a listener's cells."""
     every = F.explode(F.sequence(F.lit(0), F.col("cells") - 1))
     one = titles.select("user_id", F.col("cell").alias("cell_a"), every.alias("cell_b"), F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("reach").alias("reach_a"))
     other = titles.select("user_id", every.alias("cell_a"), F.col("cell").alias("cell_b"), F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("reach").alias("reach_b"))
-    met = one.join(other, ["user_id", "cell_a", "cell_b"]).where("a < b")
-    met = met if condition is None else met.where(condition)
+    met = one.join(other, ["user_id", "cell_a", "cell_b"]).where("a < b").where(condition)
     return met.groupBy("a", "b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("shared"))
 
 
@@ -42,7 +61,8 @@ def _ranked(pairs: DataFrame, matches: int) -> DataFrame:
     return both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= matches)
 
 
-def similar_songs(listens: DataFrame, matches: int = MATCHES, cell_titles: int = CELL_TITLES) -> DataFrame:
+def similar_songs(listens: DataFrame, matches: int = MATCHES, cell_titles: int = CELL_TITLES,
+                  listeners_per_task: int = LISTENERS_PER_TASK) -> DataFrame:
     """For every title the ``matches`` titles with the highest similarity, ties by title.
 
     Takes ``user_id`` and ``song`` of plays by known listeners; plays without a title are
@@ -57,7 +77,7 @@ def similar_songs(listens: DataFrame, matches: int = MATCHES, cell_titles: int =
         .select("user_id", "id", "size", "cells", F.pmod(F.hash("id"), "cells").alias("cell"), F.lit(0.0).alias("reach"))
         .checkpoint()
     )
-    pairs = _pairs(titles.where("cells = 1"))
+    pairs = _pairs_of_one_cell(titles.where("cells = 1"), listeners_per_task)
     busy = titles.where("cells > 1")
     if not busy.isEmpty():
         pairs = pairs.checkpoint()

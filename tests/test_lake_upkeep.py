@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import random
+import re
 
 import pytest
 
@@ -87,3 +88,14 @@ def test_later_plays_never_reach_the_lists(spark, data_root):
     assert evaluate_recommender(listens, dt.datetime(2020, 1, 1)).first().listeners == 0
     counts = spark.createDataFrame([("b", 2), ("a", 2), ("c", 3)], "song string, play_count long")
     assert [row.song for row in popular_titles(counts, 2).collect()] == ["c", "a"]
+
+
+@pytest.mark.parametrize("listeners_per_task", [1, 2, 50_000])
+def test_pairs_of_songs_stay_right_when_a_song_is_dealt_over_tasks_and_are_not_moved_one_by_one(spark, listeners_per_task):
+    heard = {str(user): {f"s{song}" for song in range(9) if (user * 7 + song * song) % 5 < 3} for user in range(12)}
+    listens = spark.createDataFrame([(user, song) for user, songs in heard.items() for song in songs], "user_id string, song string")
+    found = similar_songs(listens, listeners_per_task=listeners_per_task)
+    fans = {song: {user for user, songs in heard.items() if song in songs} for songs in heard.values() for song in songs}
+    shared = {(a, b): len(fans[a] & fans[b]) for a in fans for b in fans if a != b and len(fans[a] & fans[b]) > 1}
+    assert {(row.song, row.similar_song): row.shared_listeners for row in found.collect()} == shared
+    assert not re.search(r"hashpartitioning\(a#\d+L?, b#", found._jdf.queryExecution().toString())
