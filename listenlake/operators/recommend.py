@@ -21,7 +21,10 @@ Pipeline (``recommend``; ``recommend_and_write`` also publishes):
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,6 +48,12 @@ MIN_TRAINING_ROWS = 100
 SEED = 42
 BLOCKS = 10
 
+# Scoring: the factors that meet in one step, and how the steps are dealt over tasks.
+LISTENERS_PER_BLOCK = 2048
+TITLES_PER_BLOCK = 4096
+BLOCKS_PER_TASK = 4
+TITLE_PARTS = 12
+
 
 def active_users(counts: DataFrame, min_plays: int = MIN_PLAYS) -> DataFrame:
     """Listeners whose play counts sum to at least ``min_plays`` (plays, not songs)."""
@@ -145,14 +154,55 @@ def train_als(encoded: DataFrame, rank: int = RANK, max_iter: int = MAX_ITER, re
     return als.fit(encoded)
 
 
+def _in_blocks(factors: DataFrame, size: int, name: str) -> DataFrame:
+    """Factors in rows of up to ``size`` neighbouring ids: the ids and all their features in one array each."""
+    rows = factors.groupBy(F.floor(F.col("id") / size)).agg(F.sort_array(F.collect_list(F.struct("id", "features"))).alias("rows"))
+    return rows.select(F.col("rows.id").alias(f"{name}_ids"), F.flatten("rows.features").alias(f"{name}_features"))
+
+
+def _best_of_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The best ``k`` titles of each listener among the title blocks that meet the listener's block in this task."""
+    best = {}  # by a block's first listener: its ids, and row, title and score of the picks so far
+    for batch in batches:
+        for columns in zip(*(batch.column(n) for n in range(4))):
+            users, user_features, songs, song_features = (c.values.to_numpy(zero_copy_only=False) for c in columns)
+            found = user_features.reshape(len(users), -1) @ song_features.reshape(len(songs), -1).T
+            if users[0] not in best:
+                kept = min(k, len(songs))
+                rows = np.repeat(np.arange(len(users)), kept)
+                places = np.argpartition(found, len(songs) - kept, axis=1)[:, -kept:].ravel()
+                picks = rows, songs[places], found[rows, places]
+            else:
+                _, *earlier, least = best[users[0]]
+                rows, places = np.nonzero(found > least[:, None])
+                picks = (np.concatenate(pair) for pair in zip(earlier, (rows, songs[places], found[rows, places])))
+            rows, titles, scores = picks
+            order = np.lexsort((-scores, rows))
+            place = np.arange(len(rows)) - np.searchsorted(rows[order], rows[order])
+            order, last = order[place < k], order[place == k - 1]
+            least = np.full(len(users), -np.inf, dtype=scores.dtype)  # what a further title must exceed
+            least[rows[last]] = scores[last]
+            best[users[0]] = users.copy(), rows[order], titles[order], scores[order], least
+    for users, rows, titles, scores, _ in best.values():
+        yield pa.RecordBatch.from_arrays([pa.array(users[rows]), pa.array(titles), pa.array(scores)], ["user_idx", "song_idx", "rating"])
+
+
 def top_items(model: ALSModel, k: int = TOP_K) -> DataFrame:
     """For every trained listener, the ``k`` titles with the highest predicted preference.
 
     Returns ``user_idx, recommendations: array<struct<song_idx, rating>>``.
-    Spark scores blocks of listeners against blocks of titles and keeps a
-    bounded top-k per block, so no listener's full score list is materialized.
+    Blocks of listeners meet blocks of titles, and each task keeps only the best ``k`` of a
+    listener while blocks pass by.  So at most ``TITLE_PARTS * k`` picks of a listener are
+    shuffled, however many titles there are.
     """
-    return model.recommendForAllUsers(k)
+    users = _in_blocks(model.userFactors, LISTENERS_PER_BLOCK, "user")
+    songs = _in_blocks(model.itemFactors, TITLES_PER_BLOCK, "song")
+    tasks = -(-model.userFactors.count() // (LISTENERS_PER_BLOCK * BLOCKS_PER_TASK))
+    pairs = users.repartition(max(1, tasks)).crossJoin(songs.repartition(TITLE_PARTS))
+    best = pairs.mapInArrow(lambda batches: _best_of_blocks(batches, k), "user_idx int, song_idx int, rating float")
+    ranked = F.slice(F.sort_array(F.collect_list(F.struct("rating", "song_idx")), asc=False), 1, k)
+    picks = F.transform(ranked, lambda pick: F.struct(pick["song_idx"].alias("song_idx"), pick["rating"].alias("rating")))
+    return best.groupBy("user_idx").agg(picks.alias("recommendations"))
 
 
 def flatten_recommendations(nested: DataFrame) -> DataFrame:

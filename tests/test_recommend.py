@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -156,3 +158,18 @@ def test_picks_do_not_depend_on_how_the_rows_are_spread(spark, data_root):
         for parts in (2, 7)
     ]
     assert picks[0].keys() == picks[1].keys()
+
+
+def test_a_task_hands_on_few_picks_however_many_titles_it_scores():
+    rng = np.random.default_rng(7)
+    listeners, titles = rng.normal(size=(5, 3)).astype("float32"), rng.normal(size=(40, 3)).astype("float32")
+    blocks = [(u, s) for s in range(0, 40, 7) for u in (0, 3)]  # listener blocks take turns
+    ids = lambda start, size, end: list(range(start, min(start + size, end)))
+    rows = [(ids(u, 3, 5), listeners[u:u + 3].ravel(), ids(s, 7, 40), titles[s:s + 7].ravel()) for u, s in blocks]
+    kinds = [pa.list_(pa.int32()), pa.list_(pa.float32())] * 2
+    batches = [pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip(row, kinds)], list("abcd")) for row in rows]
+    picks = [tuple(row.values()) for batch in recommend._best_of_blocks(iter(batches), 9) for row in batch.to_pylist()]
+    scores = listeners @ titles.T
+    assert len(picks) == 5 * 9
+    assert {(user, song) for user, song, _ in picks} == {(u, s) for u in range(5) for s in np.argsort(-scores[u])[:9]}
+    assert all(score == pytest.approx(scores[user, song], rel=1e-4, abs=1e-5) for user, song, score in picks)
