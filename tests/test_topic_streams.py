@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+from pathlib import Path
 
 import pytest
 
@@ -106,3 +107,16 @@ def test_quarantine_reads_each_message_only_a_few_times(spark):
     plan = faulty_records(topic(spark, [b"{}"]))._jdf.queryExecution().optimizedPlan().toString()
     # The filter and the output column each decode the event and look for its number fields.
     assert plan.count("from_json") <= 4
+
+
+def test_state_has_few_parts_whatever_the_session_shuffles_with(spark, scratch):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        deliver(spark, topic(spark, EVENTS), scratch, 1, lambda *args: follow_sessions(*args, state_parts=3))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    for operator in Path(scratch, "checkpoint", "state").iterdir():
+        assert sorted(part.name for part in operator.iterdir() if part.name.isdigit()) == ["0", "1", "2"]
+    assert {row.session_id for row in read_sessions(spark, f"{scratch}/out").collect()} == {1, 2}
